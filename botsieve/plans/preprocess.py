@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from botsieve.functions import paths
 from botsieve.functions.masking import mask_personal_numbers
 from botsieve.functions.params import cookie_entries, keep_last_per_key
-from botsieve.functions.text import (has_unicode_escape, md5_upper, parse_event_time,
+from botsieve.functions.text import (has_unicode_escape, md5_upper, parse_event_time as event_time_of,
                                      strip_whitespace as strip_ws, unicode_unescape as unescape,
                                      url_decode as decode_url, utc_text)
 from botsieve.operators import classify as cls
@@ -49,8 +49,9 @@ def reject_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.reject_malformed_lines(tables.access_lines(spark, tables_dir))
 
 
-def parse_event_time_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = parse_event_time(F.col("time_iso8601"))
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO-8601 request times with offsets as second-precision instants, and as UTC text."""
+    t = event_time_of(F.col("time_iso8601"))
     return _parsed(spark, tables_dir).select("line_id", t.alias("event_time"),
                                              utc_text(t).alias("event_text"))
 
