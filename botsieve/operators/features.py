@@ -246,3 +246,58 @@ def record_features(records: DataFrame, groups: DataFrame,
         "remote_addr", "request")
     return keyed.join(groups, ["window_end", "remote_addr", "request"]).select(
         "line_id", "window_end", "remote_addr", "request", *FEATURE_COLUMNS)
+
+
+# --- Roll-up from streamed window groups -----------------------------------------------------
+
+
+def stream_window_groups(records: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """The stateful part of streaming detection: one aggregate per (window, address, request).
+
+    Rules do not enter the state (the critical flag is applied after the
+    window closes), so rule changes need no restart. Streams reject distinct
+    counts and ``lag``; sets and the list of event seconds carry what the
+    roll-up needs.
+    """
+    sec = F.unix_seconds("event_time")
+    return (records
+            .groupBy(F.window("event_time", f"{w.size_seconds} seconds", f"{w.slide_seconds} seconds"),
+                     "remote_addr", "request")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.max(sec).alias("last_sec"),
+                 F.collect_set(F.coalesce("http_user_agent", F.lit(NULL_TEXT))).alias("agents"),
+                 F.collect_set(F.struct(F.coalesce("dep_city", F.lit(NULL_TEXT)).alias("dep"),
+                                        F.coalesce("arr_city", F.lit(NULL_TEXT)).alias("arr"))).alias("routes"),
+                 F.collect_set(F.coalesce("session_id", F.lit(NULL_TEXT))).alias("sessions"),
+                 F.collect_list(sec).alias("secs")))
+
+
+def requests_from_window_groups(groups: DataFrame, critical: Column,
+                                w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """Closed window groups to the level-2 shape of ``per_request``."""
+    we = F.unix_seconds(F.col("window.end"))
+    base = groups.select(
+        we.alias("we"), F.col("window.end").alias("window_end"), "remote_addr", "request",
+        critical.alias("critical"), "requests",
+        (F.col("last_sec") >= we - w.slide_seconds).alias("in_last_slide"),
+        "agents", "routes", "sessions", "secs")
+    visits = (base.select("we", "remote_addr", "request", F.explode("secs").alias("sec"))
+              .groupBy("we", "remote_addr", "request", "sec").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("we", "remote_addr", "request")
+              .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
+    return base.drop("secs").join(visits, ["we", "remote_addr", "request"])
+
+
+def visits_from_requests(requests: DataFrame) -> DataFrame:
+    """Critical visits per (window_end, address) merged over pages, from level 2."""
+    return (requests.where(F.col("critical"))
+            .select("we", "window_end", "remote_addr", F.explode("visits").alias("v"))
+            .groupBy("we", "window_end", "remote_addr", F.col("v.sec").alias("sec"))
+            .agg(F.sum("v.n").alias("n"))
+            .groupBy("we", "window_end", "remote_addr")
+            .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
+
+
+def feature_tables_from_requests(requests: DataFrame) -> FeatureTables:
+    addresses = per_address(requests)
+    return FeatureTables(None, requests, addresses, per_block(addresses), visits_from_requests(requests))

@@ -32,14 +32,24 @@ def critical_flag(snapshot: rules_mod.RuleSnapshot) -> Column:
 class Detection:
     """Feature and scoring plan over a set of search records and one rule snapshot."""
 
-    def __init__(self, records: DataFrame, snapshot: rules_mod.RuleSnapshot,
-                 windowing: feat.Windowing = feat.DEFAULT_WINDOWING, short_gap_limit: float = 10.0):
+    def __init__(self, records: DataFrame | None, snapshot: rules_mod.RuleSnapshot,
+                 windowing: feat.Windowing = feat.DEFAULT_WINDOWING, short_gap_limit: float = 10.0,
+                 tables: feat.FeatureTables | None = None):
         self.records = records
         self.snapshot = snapshot
         self.windowing = windowing
-        self.tables = feat.feature_tables(records, critical_flag(snapshot), windowing)
+        self.tables = tables or feat.feature_tables(records, critical_flag(snapshot), windowing)
         self.groups = feat.scored_groups(self.tables, short_gap_limit)
 
+    @classmethod
+    def from_window_groups(cls, groups: DataFrame, snapshot: rules_mod.RuleSnapshot,
+                           windowing: feat.Windowing = feat.DEFAULT_WINDOWING,
+                           short_gap_limit: float = 10.0) -> "Detection":
+        """Detection over closed (window, address, request) groups of a stream."""
+        requests = feat.requests_from_window_groups(groups, critical_flag(snapshot), windowing)
+        return cls(None, snapshot, windowing, short_gap_limit,
+                   tables=feat.feature_tables_from_requests(requests))
+
     def record_features(self) -> DataFrame:
         return feat.record_features(self.records, self.groups, self.windowing)
 
