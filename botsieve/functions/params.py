@@ -80,3 +80,18 @@ def cookie_map(header: Column) -> Column:
     entries = cookie_entries(header)
     return F.map_from_entries(
         F.transform(entries, lambda x: F.struct(x["k"].alias("key"), x["v"].alias("value"))))
+
+
+def cookie_value(header: Column, name: str) -> Column:
+    """Decoded value of one cookie name, as ``cookie_map(header)[name]`` would give it.
+
+    Only the pieces carrying that name are decoded; the last one with a
+    non-empty value that decodes wins. Equivalent to building the whole map,
+    at a fraction of the cost when only a few names are needed.
+    """
+    pieces = F.filter(F.split(header, ";", -1),
+                      lambda p: (F.instr(p, "=") > 0) & (F.trim(F.substring_index(p, "=", 1)) == F.lit(name)))
+    raw = F.filter(F.transform(pieces, lambda p: F.substring(p, F.instr(p, "=") + 1, F.length(p))),
+                   lambda v: v != "")
+    decoded = F.filter(F.transform(raw, decode_cookie_value), lambda v: v.isNotNull())
+    return F.when(F.instr(header, name) > 0, F.element_at(decoded, -1))

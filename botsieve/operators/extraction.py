@@ -167,11 +167,10 @@ class Extractor:
         fmt = self._by_rule(self.search_rules, self.search_format)
         df = df.withColumn("format", fmt if fmt is not None else F.lit(None).cast("string"))
         fmt = F.col("format")
-        df = df.withColumn("qs_pairs", F.when(fmt == QUERY_STRING, pairs(query_string(F.col("request")))))
-        df = df.withColumn("form_pairs", F.when(fmt.isin(FORM_BODY, FORM_JSON), pairs(F.col("request_body"))))
-        field = self._by_rule(self.search_rules, lambda r: F.lit(r.form_data_field)
-                              if r.form_data_field is not None else None)
-        form_json = url_decode(last_value(F.col("form_pairs"), field)) if field is not None else F.lit(None)
+        df = df.withColumn("qs", F.when(fmt == QUERY_STRING, query_string(F.col("request"))))
+        form_json = F.expr(self._case_rule(
+            [r for r in self.search_rules if r.form_data_field is not None],
+            lambda r: sql.url_decode(sql.last_param("request_body", r.form_data_field))))
         json_text = F.when(fmt == FORM_JSON, form_json).when(
             fmt == JSON_BODY, restore_quotes(F.col("request_body")))
         df = df.withColumn("json_doc", paths.parse_json_object(json_text, self.search_json_schema))
@@ -186,9 +185,9 @@ class Extractor:
         if p is None:
             return "''"
         if fmt == QUERY_STRING:
-            return f"coalesce({sql.last_value('qs_pairs', p)}, '')"
+            return f"coalesce({sql.last_param('qs', p)}, '')"
         if fmt == FORM_BODY:
-            return f"coalesce({sql.url_decode(sql.last_value('form_pairs', p))}, '')"
+            return f"coalesce({sql.url_decode(sql.last_param('request_body', p))}, '')"
         if fmt in (FORM_JSON, JSON_BODY):
             if not p.startswith("$"):
                 return "''"
@@ -269,10 +268,9 @@ class Extractor:
         fmt = self._by_rule(self.booking_rules, self.booking_format)
         df = df.withColumn("format", fmt if fmt is not None else F.lit(None).cast("string"))
         fmt = F.col("format")
-        field = self._by_rule(self.booking_rules, lambda r: F.lit(r.form_data_field)
-                              if r.form_data_field is not None else None)
-        form_text = url_decode(last_value(pairs(F.col("request_body")), field)) \
-            if field is not None else F.lit(None)
+        form_text = F.expr(self._case_rule(
+            [r for r in self.booking_rules if r.form_data_field is not None],
+            lambda r: sql.url_decode(sql.last_param("request_body", r.form_data_field))))
         json_text = F.when(fmt == JSON_BODY, F.col("request_body")).when(
             fmt == FORM_JSON, strip_brackets(form_text))
         df = df.withColumn("json_doc", paths.parse_json_object(restore_quotes(json_text),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.masking import mask_personal_numbers
-from botsieve.functions.params import cookie_map
+from botsieve.functions.params import cookie_value
 from botsieve.functions.text import parse_event_time
 from botsieve.operators import classify as cls
 from botsieve.operators import parse
@@ -32,7 +32,7 @@ RECORD_COLUMNS = [
     *[f"query_{n}" for n in SEARCH_FIELDS], *[f"book_{n}" for n in BOOKING_FIELDS],
 ]
 
-_HELPERS = ["rule_id", "format", "qs_pairs", "form_pairs", "json_doc", "xml_doc"]
+_HELPERS = ["rule_id", "format", "qs", "json_doc", "xml_doc"]
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ class CookieNames:
 
 
 def with_cookies(df: DataFrame, names: CookieNames = CookieNames()) -> DataFrame:
-    return (df.withColumn("cookies", cookie_map(F.col("http_cookie")))
-            .withColumn("session_id", F.try_element_at("cookies", F.lit(names.session)))
-            .withColumn("raw_user_id", F.try_element_at("cookies", F.lit(names.user))))
+    """Add session_id and the unmasked raw_user_id from their cookie names."""
+    return (df.withColumn("session_id", cookie_value(F.col("http_cookie"), names.session))
+            .withColumn("raw_user_id", cookie_value(F.col("http_cookie"), names.user)))
 
 
 def with_labels(df: DataFrame, snapshot: RuleSnapshot) -> DataFrame:

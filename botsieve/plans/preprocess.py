@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions import paths
 from botsieve.functions.masking import mask_personal_numbers
-from botsieve.functions.params import cookie_entries, keep_last_per_key
+from botsieve.functions.params import cookie_map as cookie_map_of, keep_last_per_key
 from botsieve.functions.text import (has_unicode_escape, md5_upper, parse_event_time as event_time_of,
                                      strip_whitespace as strip_ws, unicode_unescape as unescape,
                                      url_decode as decode_url, utc_text)
@@ -82,7 +82,8 @@ def strip_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cookie_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_cookies(_parsed(spark, tables_dir)).select("line_id", "cookies")
+    """Each parsed line's cookie header as a map of names to decoded values."""
+    return _parsed(spark, tables_dir).select("line_id", cookie_map_of(F.col("http_cookie")).alias("cookies"))
 
 
 def session_and_user_ids(spark: SparkSession, tables_dir: str,

@@ -41,14 +41,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    Parsing a line is CPU-bound, and a table stored in a few large row groups
+    scans as a few tasks. Hash-partitioning on the line id (deterministic, so
+    a retried task sees the same rows) puts every core to work. Large inputs
+    already scan as many more splits than there are cores and are left alone,
+    so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw access-log lines: line_id, source_partition, arrived_at, value."""
-    return read_table(spark, tables_dir, "access_lines", LINE_SCHEMA)
+    return spread(read_table(spark, tables_dir, "access_lines", LINE_SCHEMA))
 
 
 def search_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed search lines in the 19-field transport format."""
-    return read_table(spark, tables_dir, "search_records", LINE_SCHEMA)
+    return spread(read_table(spark, tables_dir, "search_records", LINE_SCHEMA))
 
 
 def blacklist_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
