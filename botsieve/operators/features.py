@@ -196,12 +196,21 @@ class FeatureTables:
     visits: DataFrame
 
 
-def feature_tables(records: DataFrame, critical: Column,
-                   w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
+def feature_tables(records: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING,
+                   materialize_requests: bool = True) -> FeatureTables:
+    """All roll-up levels of a batch of records.
+
+    The per-request level feeds every other level; it is computed once and,
+    by default, materialized (see ``botsieve.session.materialize``) so the
+    source is scanned and parsed a single time however many levels read it.
+    """
+    from botsieve.session import materialize
+
     seconds = per_second(records, critical)
     requests = per_request(seconds, w)
-    addresses = per_address(requests)
-    return FeatureTables(seconds, requests, addresses, per_block(addresses), critical_visits(seconds, w))
+    if materialize_requests:
+        requests = materialize(requests)
+    return feature_tables_from_requests(requests, seconds)
 
 
 def scored_groups(t: FeatureTables, short_gap_limit: float = 10.0) -> DataFrame:
@@ -298,6 +307,6 @@ def visits_from_requests(requests: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
 
 
-def feature_tables_from_requests(requests: DataFrame) -> FeatureTables:
+def feature_tables_from_requests(requests: DataFrame, seconds: DataFrame | None = None) -> FeatureTables:
     addresses = per_address(requests)
-    return FeatureTables(None, requests, addresses, per_block(addresses), visits_from_requests(requests))
+    return FeatureTables(seconds, requests, addresses, per_block(addresses), visits_from_requests(requests))

@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/botsieve/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage, for plans that read it several times.
+
+    With a checkpoint folder (the shared folder of the cluster) the rows are
+    written there, so later stages and retries after an executor loss read
+    them instead of recomputing from the source. Without one the rows are
+    persisted in executor memory and disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
