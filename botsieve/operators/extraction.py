@@ -122,7 +122,7 @@ class Extractor:
             branches.append(f"WHEN {cond} THEN {sql.lit(r.id)}")
         if not branches:
             return F.lit(None).cast("bigint")
-        return F.expr(f"CASE {' '.join(branches)} END")
+        return F.expr(f"CAST(CASE {' '.join(branches)} END AS BIGINT)")
 
     @staticmethod
     def _case_rule(rules, build, default: str = "NULL") -> str:

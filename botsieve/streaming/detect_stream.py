@@ -100,7 +100,11 @@ def open_window_offenders(spark: SparkSession, out: DetectOutputs, tables_dir: s
     more rows, so they are scored with the batch plan over archived records.
     """
     start_sec = int(watermark.timestamp()) - windowing.size_seconds
+    first_hour = start_sec - start_sec % 3600
+    # The hour predicate uses only partition columns, so the scan skips older hours.
+    hour_start = F.unix_seconds(F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC")))
     archived = (spark.read.parquet(out.path("archive"))
+                .where(hour_start >= F.lit(first_hour))
                 .where(F.unix_seconds("event_time") >= F.lit(start_sec)))
     snapshot = rules_mod.load_detection_rules(spark, tables_dir, mode)
     return (Detection(archived, snapshot, windowing).detections()
