@@ -60,6 +60,13 @@ def _is(ct: Column, value: str) -> Column:
     return F.lower(ct) == value
 
 
+def _first_of(branches: list[tuple[str, str]]) -> str:
+    """SQL text: the value of the first true condition, else NULL."""
+    if not branches:
+        return "CAST(NULL AS STRING)"
+    return "(CASE " + " ".join(f"WHEN {c} THEN '{v}'" for c, v in branches) + " END)"
+
+
 def _flag(rule: ExtractionRule, name: str) -> bool:
     return bool(rule.values.get(name))
 
@@ -147,25 +154,28 @@ class Extractor:
 
     # --- search ------------------------------------------------------------------------------
 
-    def search_format(self, r: ExtractionRule) -> Column:
-        method = F.upper(F.col("request_method"))
-        ct, body = F.col("content_type"), F.col("request_body")
-        chain = F.when(F.lit(_flag(r, "is_normal_get")) & (method == "GET"), F.lit(QUERY_STRING))
-        chain = chain.when(F.lit(_flag(r, "is_normal_form")) & (method == "POST"), F.lit(FORM_BODY))
-        chain = chain.when(F.lit(_flag(r, "is_json") and r.form_data_field is not None
-                                 and not _flag(r, "is_normal_form")) & (method == "POST"),
-                           F.lit(FORM_JSON))
-        chain = chain.when(F.lit(_flag(r, "is_text_xml") and _flag(r, "is_xml")) & (method == "POST")
-                           & _is(ct, "text/xml") & _nonempty(body), F.lit(XML_BODY))
-        chain = chain.when(F.lit(_flag(r, "is_application_json")) & (method == "POST")
-                           & _is(ct, "application/json") & _nonempty(body), F.lit(JSON_BODY))
-        return chain
+    def search_format(self, r: ExtractionRule) -> str:
+        """SQL text: the first search format rule ``r`` can read for the current row."""
+        method, ct = "upper(request_method)", "lower(content_type)"
+        body = "(request_body IS NOT NULL AND request_body <> '')"
+        branches = []
+        if _flag(r, "is_normal_get"):
+            branches.append((f"{method} = 'GET'", QUERY_STRING))
+        if _flag(r, "is_normal_form"):
+            branches.append((f"{method} = 'POST'", FORM_BODY))
+        if _flag(r, "is_json") and r.form_data_field is not None and not _flag(r, "is_normal_form"):
+            branches.append((f"{method} = 'POST'", FORM_JSON))
+        if _flag(r, "is_text_xml") and _flag(r, "is_xml"):
+            branches.append((f"{method} = 'POST' AND {ct} = 'text/xml' AND {body}", XML_BODY))
+        if _flag(r, "is_application_json"):
+            branches.append((f"{method} = 'POST' AND {ct} = 'application/json' AND {body}", JSON_BODY))
+        return _first_of(branches)
 
     def with_search_inputs(self, df: DataFrame) -> DataFrame:
         """Add rule_id, format and the parsed body each format needs (one parse per row)."""
         df = df.withColumn("rule_id", F.when(F.col("behavior_type") == "Query", self.rule_id()))
-        fmt = self._by_rule(self.search_rules, self.search_format)
-        df = df.withColumn("format", fmt if fmt is not None else F.lit(None).cast("string"))
+        df = df.withColumn("format", F.expr(self._case_rule(self.search_rules, self.search_format,
+                                                            "CAST(NULL AS STRING)")))
         fmt = F.col("format")
         df = df.withColumn("qs", F.when(fmt == QUERY_STRING, query_string(F.col("request"))))
         form_json = F.expr(self._case_rule(
@@ -236,10 +246,10 @@ class Extractor:
                 chain = F.when(fmt == f, v) if chain is None else chain.when(fmt == f, v)
             return chain
 
-        flight = self._by_rule(self.search_rules, lambda r: F.lit(r.flight_type).cast("int"))
+        flight = F.expr(self._case_rule(self.search_rules, lambda r: sql.lit(r.flight_type), "NULL"))
         payload = F.struct(
             F.lit(False).alias("isEmpty"),
-            (flight if flight is not None else F.lit(None)).cast("int").alias("flightType"),
+            flight.cast("int").alias("flightType"),
             F.lit(None).cast("string").alias("queryTime"),
             F.lit(None).cast("string").alias("queryUserId"),
             F.lit(None).cast("string").alias("queryUnUserId"),
@@ -252,21 +262,24 @@ class Extractor:
 
     # --- booking -----------------------------------------------------------------------------
 
-    def booking_format(self, r: ExtractionRule) -> Column:
-        ct, body = F.col("content_type"), F.col("request_body")
-        xml_ok = _flag(r, "is_text_xml") and _flag(r, "is_xml")
-        json_ok = _flag(r, "is_application_json") and _flag(r, "is_json") and not _flag(r, "is_normal_form")
-        form_ok = (_flag(r, "is_json") and r.form_data_field is not None
-                   and not _flag(r, "is_normal_form") and not _flag(r, "is_application_json"))
-        chain = F.when(F.lit(xml_ok) & _is(ct, "text/xml") & _nonempty(body), F.lit(XML_BODY))
-        chain = chain.when(F.lit(json_ok) & _is(ct, "application/json") & _nonempty(body), F.lit(JSON_BODY))
-        chain = chain.when(F.lit(form_ok), F.lit(FORM_JSON))
-        return chain
+    def booking_format(self, r: ExtractionRule) -> str:
+        """SQL text: the first booking format rule ``r`` can read for the current row."""
+        ct = "lower(content_type)"
+        body = "(request_body IS NOT NULL AND request_body <> '')"
+        branches = []
+        if _flag(r, "is_text_xml") and _flag(r, "is_xml"):
+            branches.append((f"{ct} = 'text/xml' AND {body}", XML_BODY))
+        if _flag(r, "is_application_json") and _flag(r, "is_json") and not _flag(r, "is_normal_form"):
+            branches.append((f"{ct} = 'application/json' AND {body}", JSON_BODY))
+        if (_flag(r, "is_json") and r.form_data_field is not None
+                and not _flag(r, "is_normal_form") and not _flag(r, "is_application_json")):
+            branches.append(("true", FORM_JSON))
+        return _first_of(branches)
 
     def with_booking_inputs(self, df: DataFrame) -> DataFrame:
         df = df.withColumn("rule_id", F.when(F.col("behavior_type") == "Book", self.rule_id()))
-        fmt = self._by_rule(self.booking_rules, self.booking_format)
-        df = df.withColumn("format", fmt if fmt is not None else F.lit(None).cast("string"))
+        df = df.withColumn("format", F.expr(self._case_rule(self.booking_rules, self.booking_format,
+                                                            "CAST(NULL AS STRING)")))
         fmt = F.col("format")
         form_text = F.expr(self._case_rule(
             [r for r in self.booking_rules if r.form_data_field is not None],
@@ -357,9 +370,9 @@ class Extractor:
     def booking_payload(self) -> Column:
         """The booking payload struct with contact phone and document numbers hashed."""
         raw = F.col("booking_raw")
-        flight = self._by_rule(self.booking_rules, lambda r: F.lit(r.flight_type).cast("int"))
+        flight = F.expr(self._case_rule(self.booking_rules, lambda r: sql.lit(r.flight_type), "NULL"))
         payload = F.struct(
-            (flight if flight is not None else F.lit(None)).cast("int").alias("flightType"),
+            flight.cast("int").alias("flightType"),
             travel_code(F.col("travel_type")).cast("int").alias("travelType"),
             F.lit(None).cast("string").alias("bookTime"),
             raw["bookUserId"].alias("bookUserId"),
