@@ -30,7 +30,10 @@ DEFAULT_TRIGGER = "3 seconds"
 
 @dataclass(frozen=True)
 class PreprocessOutputs:
+    """Output folder of the stream, and optionally Kafka topics for routed lines."""
+
     root: str
+    kafka: object | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -82,6 +85,10 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
                                .otherwise("booking").alias("topic"))
         write_batch(rec.export_processed_lines(routed).join(topics, "line_id"),
                     out.path("routed_lines"), batch_id)
+        if out.kafka is not None:
+            from botsieve.streaming.sinks import publish_routed_lines
+            publish_routed_lines(spark.read.parquet(f"{out.path('routed_lines')}/batch_id={int(batch_id)}"),
+                                 out.kafka)
         servers = servers.persist()
         source_count = lines.count()
         if source_count:
