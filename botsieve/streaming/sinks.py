@@ -1,12 +1,11 @@
 """Publishing processed lines to Kafka topics.
 
 Search records go to one topic and booking records to another, each line as
-the message value with a NULL key (consumers do not rely on key order).
-Kafka writes are at-least-once: a replayed micro-batch can publish its lines
-again, so consumers deduplicate by line id (the detection stream's outputs
-are keyed by window and address and do not change under duplicates of the
-same line only when the duplicate arrives in the same window; downstream
-stores should key on line id where exactness matters).
+the message value with a NULL key. Spark's Kafka sink is at-least-once: after
+a failure a replayed micro-batch publishes its lines again, and the transport
+format carries no line id to deduplicate on. Consumers that need exact counts
+read the ``routed_lines`` folder, which the stream writes idempotently per
+batch, instead of the topics.
 """
 
 from __future__ import annotations
