@@ -46,7 +46,10 @@ class Detection:
                            windowing: feat.Windowing = feat.DEFAULT_WINDOWING,
                            short_gap_limit: float = 10.0) -> "Detection":
         """Detection over closed (window, address, request) groups of a stream."""
-        requests = feat.requests_from_window_groups(groups, critical_flag(snapshot), windowing)
+        from botsieve.session import materialize
+
+        # A micro-batch DataFrame is recomputed by every branch that reads it; compute it once.
+        requests = materialize(feat.requests_from_window_groups(groups, critical_flag(snapshot), windowing))
         return cls(None, snapshot, windowing, short_gap_limit,
                    tables=feat.feature_tables_from_requests(requests))
 
