@@ -263,38 +263,45 @@ def record_features(records: DataFrame, groups: DataFrame,
 def stream_window_groups(records: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """The stateful part of streaming detection: one aggregate per (window, address, request).
 
+    Two chained watermarked aggregations keep the state bounded: the first
+    folds records into (second, address, request) with counts and value sets,
+    the second slides the window over those per-second rows, so a group holds
+    at most ``size`` (second, count) pairs however much one client sends.
     Rules do not enter the state (the critical flag is applied after the
     window closes), so rule changes need no restart. Streams reject distinct
-    counts and ``lag``; sets and the list of event seconds carry what the
-    roll-up needs.
+    counts and ``lag``; sets and the per-second counts carry what the roll-up
+    needs.
     """
-    sec = F.unix_seconds("event_time")
-    return (records
-            .groupBy(F.window("event_time", f"{w.size_seconds} seconds", f"{w.slide_seconds} seconds"),
+    per_sec = (records
+               .groupBy(F.window("event_time", "1 second"), "remote_addr", "request")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.collect_set(F.coalesce("http_user_agent", F.lit(NULL_TEXT))).alias("agents"),
+                    F.collect_set(F.struct(F.coalesce("dep_city", F.lit(NULL_TEXT)).alias("dep"),
+                                           F.coalesce("arr_city", F.lit(NULL_TEXT)).alias("arr"))).alias("routes"),
+                    F.collect_set(F.coalesce("session_id", F.lit(NULL_TEXT))).alias("sessions")))
+    sec = F.unix_seconds(F.col("window.start"))
+    return (per_sec
+            .select(F.window_time("window").alias("second_time"), sec.alias("sec"), "remote_addr", "request",
+                    "n", "agents", "routes", "sessions")
+            .groupBy(F.window("second_time", f"{w.size_seconds} seconds", f"{w.slide_seconds} seconds"),
                      "remote_addr", "request")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.max(sec).alias("last_sec"),
-                 F.collect_set(F.coalesce("http_user_agent", F.lit(NULL_TEXT))).alias("agents"),
-                 F.collect_set(F.struct(F.coalesce("dep_city", F.lit(NULL_TEXT)).alias("dep"),
-                                        F.coalesce("arr_city", F.lit(NULL_TEXT)).alias("arr"))).alias("routes"),
-                 F.collect_set(F.coalesce("session_id", F.lit(NULL_TEXT))).alias("sessions"),
-                 F.collect_list(sec).alias("secs")))
+            .agg(F.sum("n").alias("requests"),
+                 F.max("sec").alias("last_sec"),
+                 F.array_distinct(F.flatten(F.collect_set("agents"))).alias("agents"),
+                 F.array_distinct(F.flatten(F.collect_set("routes"))).alias("routes"),
+                 F.array_distinct(F.flatten(F.collect_set("sessions"))).alias("sessions"),
+                 F.collect_list(F.struct("sec", "n")).alias("visits")))
 
 
 def requests_from_window_groups(groups: DataFrame, critical: Column,
                                 w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """Closed window groups to the level-2 shape of ``per_request``."""
     we = F.unix_seconds(F.col("window.end"))
-    base = groups.select(
+    return groups.select(
         we.alias("we"), F.col("window.end").alias("window_end"), "remote_addr", "request",
         critical.alias("critical"), "requests",
         (F.col("last_sec") >= we - w.slide_seconds).alias("in_last_slide"),
-        "agents", "routes", "sessions", "secs")
-    visits = (base.select("we", "remote_addr", "request", F.explode("secs").alias("sec"))
-              .groupBy("we", "remote_addr", "request", "sec").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("we", "remote_addr", "request")
-              .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
-    return base.drop("secs").join(visits, ["we", "remote_addr", "request"])
+        "agents", "routes", "sessions", F.sort_array("visits").alias("visits"))
 
 
 def visits_from_requests(requests: DataFrame) -> DataFrame:
