@@ -6,6 +6,7 @@ they run inside the JVM (and mostly inside whole-stage code generation).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,14 +28,35 @@ def full_match(col: Column, pattern: str) -> Column:
     return col.rlike(full_match_pattern(pattern))
 
 
+_GROUP_REFERENCE = re.compile(r"\\[1-9]|\\k<")
+
+
+def combined_full_match_pattern(patterns: Iterable[str]) -> str | None:
+    """One anchored alternation equivalent to "fully matches any of the patterns".
+
+    Each pattern keeps its own group, so inline flags stay local to it. Returns
+    None when a pattern refers to a numbered or named group, whose numbering
+    an alternation would shift.
+    """
+    unique = sorted({p for p in patterns if p is not None})
+    if not unique or any(_GROUP_REFERENCE.search(p) for p in unique):
+        return None
+    return "\\A(?:" + "|".join("(?:" + p + ")" for p in unique) + ")\\z"
+
+
 def any_full_match(col: Column, patterns: Iterable[str]) -> Column:
     """True when ``col`` fully matches any pattern; NULL patterns are ignored.
 
-    An empty pattern list gives false, and a NULL input gives false.
+    The patterns run as one regular expression, so the text is scanned by a
+    single matcher. An empty pattern list gives false, and a NULL input gives
+    false.
     """
     unique = sorted({p for p in patterns if p is not None})
     if not unique:
         return F.lit(False)
+    combined = combined_full_match_pattern(unique)
+    if combined is not None:
+        return F.coalesce(col.rlike(combined), F.lit(False))
     cond = None
     for p in unique:
         term = full_match(col, p)

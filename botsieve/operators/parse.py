@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.text import split_fields
@@ -15,19 +15,39 @@ ACCESS_FIELDS = [
 FIELD_COUNT = 12
 
 
+def field_count(value: Column, separator: str = SEPARATOR) -> Column:
+    """Number of fields a literal-separator split gives (non-overlapping, left to right)."""
+    removed = F.length(value) - F.length(F.replace(value, F.lit(separator), F.lit("")))
+    return (removed / len(separator) + 1).cast("int")
+
+
+def field(value: Column, i: int, separator: str = SEPARATOR) -> Column:
+    """Field ``i`` (from 0) of a literal-separator split, by plain string search.
+
+    ``substring_index`` searches without a regular expression. It can find
+    overlapping separators, so text containing a separator that overlaps
+    itself falls back to the regular-expression split.
+    """
+    fast = F.substring_index(F.substring_index(value, separator, i + 1), separator, -1)
+    overlap = separator + separator[1:] if separator[0] == separator[-1] else None
+    if overlap is None:
+        return fast
+    return F.when(value.contains(overlap), F.get(split_fields(value, separator), i)).otherwise(fast)
+
+
 def split_access_lines(lines: DataFrame) -> DataFrame:
-    """Split every line and decide whether it parses.
+    """Decide for every line whether it parses.
 
-    Adds ``fields``, ``field_count``, ``connection_active`` and ``reason``
-    (NULL for lines that parse, else 'field_count' or 'connection_count').
-    The connection count must be a decimal integer in int range, optionally
-    signed, with no white space.
+    Adds ``field_count``, ``connection_active`` and ``reason`` (NULL for lines
+    that parse, else 'field_count' or 'connection_count'). The connection count
+    must be a decimal integer in int range, optionally signed, with no white
+    space. Fields are read by position with ``field``, so a filter on one field
+    does not split the whole line.
     """
-    fields = split_fields(F.col("value"), SEPARATOR)
-    conn = F.get(F.col("fields"), FIELD_COUNT - 1)
+    value = F.col("value")
+    conn = field(value, FIELD_COUNT - 1)
     conn_int = F.when(conn.rlike("^[+-]?[0-9]+$"), conn.try_cast("int"))
-    return (lines.withColumn("fields", fields)
-            .withColumn("field_count", F.size("fields").cast("int"))
+    return (lines.withColumn("field_count", field_count(value))
             .withColumn("connection_active",
                         F.when(F.col("field_count") == FIELD_COUNT, conn_int))
             .withColumn("reason",
@@ -37,9 +57,9 @@ def split_access_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(split: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Parsed lines: the twelve named fields as written and the typed count."""
-    f = F.col("fields")
+    value = F.col("value")
     return split.where(F.col("reason").isNull()).select(
-        *keep, *[F.get(f, i).alias(name) for i, name in enumerate(ACCESS_FIELDS)],
+        *keep, *[field(value, i).alias(name) for i, name in enumerate(ACCESS_FIELDS)],
         "connection_active")
 
 
