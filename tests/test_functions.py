@@ -103,3 +103,13 @@ def test_unsupported_paths_are_rejected():
         paths.json_steps("$..name")
     with pytest.raises(paths.UnsupportedPath):
         paths.xml_steps("//P/NAME")
+
+
+def test_combined_patterns_keep_semantics(spark):
+    assert text.combined_full_match_pattern(["(a)\\1"]) is None
+    cond = text.any_full_match(F.col("s"), ["(?i)abc", "def", "(x)\\1"])
+    values = ["ABC", "def", "DEF", "xx", "abcdef", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    assert [r[0] for r in df.select(cond).collect()] == [True, True, False, True, False, False]
+    combined = text.any_full_match(F.col("s"), ["(?i)abc", "def"])
+    assert [r[0] for r in df.select(combined).collect()] == [True, True, False, False, False, False]
