@@ -60,10 +60,16 @@ def materialize(df):
     """Compute a DataFrame once and cut its lineage, for plans that read it several times.
 
     With a checkpoint folder (the shared folder of the cluster) the rows are
-    written there, so later stages and retries after an executor loss read
-    them instead of recomputing from the source. Without one the rows are
-    persisted in executor memory and disk.
+    written there as Parquet and read back, so later stages and retries after
+    an executor loss read them instead of recomputing from the source. (An
+    eager ``checkpoint()`` would compute the plan twice: once to count, once
+    to write.) Without a checkpoint folder the rows are persisted in executor
+    memory and disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df.persist()
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
