@@ -134,3 +134,45 @@ FROM chosen WHERE pick = 1"""
 OFFENDING_RECORDS_SQL = _SCORED + r"""
 SELECT line_id, make_timestamp(we * 1000000) AS window_end, remote_addr, request, offending_score
 FROM best"""
+
+_ADDR = _FEATURES + r""", per_addr AS (
+  SELECT we, remote_addr, count(*) AS requests, count(*) FILTER (WHERE critical) AS critical_requests,
+         count(DISTINCT agent) AS user_agents, count(DISTINCT [dep, arr]) AS routes,
+         count(DISTINCT session) FILTER (WHERE critical) AS sessions
+  FROM win GROUP BY we, remote_addr
+)"""
+
+CRITICAL_PAGE_COUNTS_SQL = _ADDR + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, critical_requests FROM per_addr"""
+
+DISTINCT_USER_AGENTS_SQL = _ADDR + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, user_agents FROM per_addr"""
+
+DISTINCT_ROUTES_SQL = _ADDR + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, routes FROM per_addr"""
+
+CRITICAL_SESSIONS_SQL = _ADDR + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, sessions FROM per_addr"""
+
+IP_BLOCK_COUNTS_SQL = _RECORDS + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, block, count(*) AS requests FROM win GROUP BY we, block"""
+
+CRITICAL_SHORT_GAPS_SQL = _RECORDS + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, request,
+       count(*) FILTER (WHERE d < 10) AS short_gaps
+FROM (SELECT we, remote_addr, request,
+             sec - lag(sec) OVER (PARTITION BY we, remote_addr, request ORDER BY sec) AS d
+      FROM win WHERE critical)
+GROUP BY we, remote_addr, request"""
+
+OFFENDER_PER_ADDRESS_SQL = _SCORED + r"""
+SELECT make_timestamp(we * 1000000) AS window_end, remote_addr, request, offending_score
+FROM chosen WHERE pick = 1"""
+
+FLOWS_WITH_LIMITS_SQL = r"""
+SELECT p.id AS flow_id, p.process_name, s.crawler_blacklist_thresholds AS flow_limit, p.id AS strategy_code
+FROM process_info p JOIN strategies s ON p.id = s.id WHERE p.status = 0"""
+
+REJECT_PROCESSED_LINES_SQL = r"""
+SELECT line_id, CAST(len(string_split(value, '#CS#')) AS INTEGER) AS field_count, value
+FROM search_records WHERE len(string_split(value, '#CS#')) <> 19"""
