@@ -176,3 +176,16 @@ FROM process_info p JOIN strategies s ON p.id = s.id WHERE p.status = 0"""
 REJECT_PROCESSED_LINES_SQL = r"""
 SELECT line_id, CAST(len(string_split(value, '#CS#')) AS INTEGER) AS field_count, value
 FROM search_records WHERE len(string_split(value, '#CS#')) <> 19"""
+
+RULE_HITS_SQL = _SCORED + r"""
+SELECT line_id, flow_id, CAST(rule_id AS VARCHAR) AS rule_id, CAST(value AS DOUBLE) AS value, hit,
+       CAST(earned AS INTEGER) AS earned
+FROM earned"""
+
+FLOW_SCORES_SQL = _SCORED + r"""
+SELECT line_id, flow_id, score AS flow_score FROM verdicts"""
+
+FLOW_VERDICTS_SQL = _SCORED + r"""
+SELECT line_id, flow_id, score AS flow_score, flow_limit, score > flow_limit AS is_up_limited,
+       flow_id AS strategy_code, coalesce(hit_rules, []) AS hit_rules, make_timestamp(we * 1000000) AS hit_time
+FROM verdicts"""
