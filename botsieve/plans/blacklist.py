@@ -13,7 +13,7 @@ from botsieve.session import scratch_dir
 from botsieve.sources import tables
 from botsieve.sources.keyvalue import TableStore
 
-# Reference time of restore reports when the caller gives none.
+# Point in time restore reports use when the caller gives none.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, 5, 30, 0, tzinfo=dt.timezone.utc)
 
 BACKUP_COLUMNS = ["key_exp_time", "key", "value", "year", "month", "day", "hour"]
