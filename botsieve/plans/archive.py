@@ -12,6 +12,22 @@ from botsieve.plans import detect
 from botsieve.session import scratch_dir
 
 
+def _previous_run_hour(spark: SparkSession, root: str, batch_id: int) -> dt.datetime | None:
+    """The hour an earlier run of this batch gave rows without an event time, if any."""
+    try:
+        earlier = spark.read.parquet(root)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    row = (earlier.where((F.col("batch_id") == batch_id) & F.col("time_from_run"))
+           .select("year", "month", "day", "hour").limit(1).collect())
+    if not row:
+        return None
+    r = row[0]
+    return dt.datetime(r["year"], r["month"], r["day"], r["hour"], tzinfo=dt.timezone.utc)
+
+
 def append_hourly(records: DataFrame, root: str, batch_id: int,
                   archive_time: dt.datetime | None = None,
                   run_time: dt.datetime | None = None) -> None:
@@ -19,14 +35,20 @@ def append_hourly(records: DataFrame, root: str, batch_id: int,
 
     With ``archive_time`` every row goes under its UTC hour; otherwise under the
     hour of its event_time, and rows without one under the hour of the run.
-    Re-running a batch overwrites only that batch's own partitions.
+    Re-running a batch overwrites only that batch's own partitions, and rows
+    without an event time go under the hour the first run chose, so a replay
+    in a later hour adds nothing.
     """
+    spark = records.sparkSession
     if archive_time is not None:
         when = F.lit(archive_time).cast("timestamp")
+        from_run = F.lit(False)
     else:
-        run = run_time or dt.datetime.now(dt.timezone.utc)
+        run = _previous_run_hour(spark, root, int(batch_id)) or run_time or dt.datetime.now(dt.timezone.utc)
         when = F.coalesce(F.col("event_time"), F.lit(run).cast("timestamp"))
-    (records.select("*", *hour_parts(when)).withColumn("batch_id", F.lit(int(batch_id)))
+        from_run = F.col("event_time").isNull()
+    (records.select("*", *hour_parts(when), from_run.alias("time_from_run"))
+     .withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day", "hour", "batch_id").parquet(root))
 

@@ -100,3 +100,12 @@ def test_idempotent_backup_write(spark, scratch):
     scan = spark.read.parquet(scratch).where(bl.backup_hours_filter(AS_OF))
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "isnotnull(year" in plan
+
+
+def test_archive_replay_in_later_hour_adds_nothing(spark, scratch):
+    from botsieve.plans.archive import append_hourly
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 3, 16, 1, 0, 5)), (2, None)], "line_id long, event_time timestamp")
+    append_hourly(rows, scratch, batch_id=7, run_time=dt.datetime(2026, 3, 16, 9, 0, tzinfo=dt.timezone.utc))
+    append_hourly(rows, scratch, batch_id=7, run_time=dt.datetime(2026, 3, 16, 11, 0, tzinfo=dt.timezone.utc))
+    got = sorted((r["line_id"], r["hour"]) for r in spark.read.parquet(scratch).collect())
+    assert got == [(1, 1), (2, 9)]
