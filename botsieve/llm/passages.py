@@ -72,6 +72,7 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
     empty texts and rows without a doc_id pass unchanged. Rows should not repeat a doc_id: such
     rows lose the chunks at the same positions.
     """
+    docs = docs.drop("n_removed")
     removals = shared_passages(docs.filter("doc_id is not null and text is not null"), passage_words)
     removals = removals.groupBy("doc_id").agg(F.collect_set("position").alias("_removed"))
     marked = docs.join(removals, "doc_id", "left")

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.frames import map_texts
+from botsieve.llm.frames import map_columns, map_texts
 from botsieve.session import materialize
 from botsieve.sources.tables import read_table
 
@@ -195,6 +195,13 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= REJECTED_FROM).cast("int"))
 
 
+def reject_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The documents that score below REJECTED_FROM, with all their columns."""
+    scored = map_columns(docs, ["text"], docs.columns, "_toxicity double",
+                         lambda texts: {"_toxicity": model.score([t or "" for t in texts])})
+    return scored.filter(F.col("_toxicity") < REJECTED_FROM).drop("_toxicity")
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training, to measure accuracy on it."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(3)) == 1
