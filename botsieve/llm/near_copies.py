@@ -10,7 +10,7 @@ and are verified on their whole sets. Documents with equal sets form one class a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,23 +136,70 @@ def _lists(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b, "key": key, "is_long": np.arange(len(a)) >= len(pairs)})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose whole sets are similar enough."""
-    held = pairs.filter("a <> b").distinct().join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("left")), "a")
-    held = held.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
+def sketch(tokens: np.ndarray) -> bytes:
+    """The set's size, then one bit for each of about 2 to 4 times as many cells: whether the cell holds an odd number of tokens."""
+    cells = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((_mix(tokens) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return len(tokens).to_bytes(8, "little") + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(left: bytes, right: bytes, percent: int) -> bool:
+    """False only if the sketches differ in more cells than similar sets can differ in tokens."""
+    total = int.from_bytes(left[:8], "little") + int.from_bytes(right[:8], "little")
+    left, right = sorted((np.frombuffer(x, np.uint8, offset=8) for x in (left, right)), key=len)
+    folded = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
+    return int(np.bitwise_count(left ^ folded).sum()) * (100 + percent) <= total * (100 - percent)
+
+
+def _near_in_lists(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) under one key that lie in different components and have near sketches.
+
+    A list's documents are compared where their sketches lie, so only near pairs become rows.
+    """
+    def compare(listed: pa.Table) -> pa.Table:
+        nodes, components = (listed.column(c).to_numpy() for c in ("node", "component"))
+        raw = listed.column("sketch").to_pylist()
+        sizes = np.array([int.from_bytes(r[:8], "little") for r in raw])
+        least = min(map(len, raw)) - 8
+        cells = np.stack([np.bitwise_xor.reduce(np.frombuffer(r, np.uint8, offset=8).reshape(-1, least), axis=0) for r in raw])
+        out = [np.empty((0, 2), np.int64)]
+        for k in range(len(nodes) - 1):
+            other = k + 1 + np.flatnonzero(components[k + 1:] != components[k])
+            apart = np.bitwise_count(cells[other] ^ cells[k]).sum(1, dtype=np.int64)
+            near = other[apart * (100 + percent) <= (sizes[other] + sizes[k]) * (100 - percent)]
+            out.append(np.column_stack([np.full(len(near), nodes[k]), nodes[near]]))
+        a, b = np.concatenate(out).T
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    return members.groupBy("key").applyInArrow(compare, "a long, b long").distinct()
+
+
+def is_similar(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether the Jaccard similarity of two whole sets is `percent` or more."""
+    left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    either = len(np.union1d(left, right))
+    return 100 * (len(left) + len(right) - either) >= percent * either
+
+
+def _matching(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
+    """Pairs (a, b) that pass a test on a column of both sets."""
+    held = pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("left")), "a")
+    held = held.join(sets.select(F.col("node").alias("b"), F.col(column).alias("right")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = len(left) + len(right) - len(np.union1d(left, right)) if min(len(left), len(right)) * 100 >= percent * max(len(left), len(right)) else 0
-                keep.append(100 * both >= percent * (len(left) + len(right) - both))
+            keep = [test(a.as_py(), b.as_py(), percent) for a, b in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return materialize(held.select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole sets are similar enough. Sketches settle most of the others before whole sets travel."""
+    near = _matching(pairs.filter("a <> b").distinct(), sets, "sketch", may_be_similar, percent)
+    return _matching(near, sets, "tokens", is_similar, percent)
+
+
 def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id: documents reachable over similar ones share the smallest doc_id.
 
@@ -181,16 +228,19 @@ def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
 
     involved = members.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
     sets = docs.join(involved.select(F.col("node").alias("doc_id")), "doc_id")
-    sets = materialize(map_texts(sets, "tokens binary", lambda texts: {"tokens": [shingles(t, width).tobytes() for t in texts]})
-                       .withColumnRenamed("doc_id", "node"))
+
+    def keep(texts: list[str]) -> dict[str, list]:
+        tokens = [shingles(t, width) for t in texts]
+        return {"tokens": [t.tobytes() for t in tokens], "sketch": [sketch(t) for t in tokens]}
+
+    sets = materialize(map_texts(sets, "tokens binary, sketch binary", keep).withColumnRenamed("doc_id", "node"))
     links = _verified(pairs.union(stars), sets, percent)
     known = connected_components(links)
     placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    placed = materialize(placed.join(mixed, "key"))
-    other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = placed.join(other, "key").filter("component < other").select(F.col("node").alias("a"), "b")
-    components = connected_components(links.union(_verified(rest, sets, percent)))
+    placed = placed.join(mixed, "key").join(sets.select("node", "sketch"), "node").select("key", "node", "component", "sketch")
+    rest = _matching(materialize(_near_in_lists(placed, percent)), sets, "tokens", is_similar, percent)
+    components = connected_components(links.union(rest))
     names = classes.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component_id"))
     return sizes.join(names, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
