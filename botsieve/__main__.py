@@ -35,6 +35,9 @@ def _run_until_signalled(queries) -> None:
             break
     for q in queries:
         stop_gracefully(q)
+    for q in queries:
+        if failure := q.exception():
+            raise failure
 
 
 def main(argv=None) -> None:

@@ -80,7 +80,8 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object; NULL when the text is not one."""
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
     parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                              "mode": "PERMISSIVE"})
+                                              "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                              "allowNonNumericNumbers": "false"})
     return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), parsed)
 
 

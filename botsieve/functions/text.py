@@ -69,15 +69,13 @@ def url_decode(col: Column) -> Column:
 
     A '%' without two hex digits after it, or escaped bytes that are not valid
     UTF-8, give NULL. The JVM decoder substitutes U+FFFD for invalid bytes, so
-    a replacement character that was not in the input marks a failure.
+    more replacement characters than the input spells out mark a failure.
     """
     decoded = F.try_url_decode(col)
-    bad_bytes = (
-        decoded.contains(REPLACEMENT_CHAR)
-        & ~col.contains(REPLACEMENT_CHAR)
-        & ~F.upper(col).contains("%EF%BF%BD")
-    )
-    return F.when(bad_bytes, F.lit(None).cast("string")).otherwise(decoded)
+    spelled_out = F.regexp_count(col, F.lit(f"{REPLACEMENT_CHAR}|(?i:%EF%BF%BD)"))
+    bad_bytes = decoded.contains(REPLACEMENT_CHAR) & (F.regexp_count(decoded, F.lit(REPLACEMENT_CHAR)) > spelled_out)
+    bad_escape = col.rlike("%(?![0-9a-fA-F]{2})")
+    return F.when(bad_escape | bad_bytes, F.lit(None).cast("string")).otherwise(decoded)
 
 
 _ESCAPE_TOKENS = "%u[0-9a-fA-F]{4}|%[0-9a-fA-F]{2}|%|[^%]+"
@@ -128,7 +126,7 @@ def strip_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, "[ \\t\\n\\r\\f\\x0B\\x00]", "")
 
 
-_ISO_WITH_OFFSET = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ISO_WITH_OFFSET = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 
 
 def parse_event_time(col: Column) -> Column:
@@ -147,9 +145,11 @@ def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ.
 
     Rendering or splitting this value into parts does not depend on the
-    session time zone.
+    session time zone, nor on its clock changes.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
 
 
 def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

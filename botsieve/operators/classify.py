@@ -47,7 +47,7 @@ def travel_type_from_referrer(referrer: Column) -> Column:
                 F.substring(referrer, F.instr(referrer, "?") + 1, F.length(referrer)))
     values = F.transform(F.filter(F.split(qs, "&", -1), lambda p: F.instr(p, "=") > 0),
                          lambda p: F.substring(p, F.instr(p, "=") + 1, F.length(p)))
-    dates = F.size(F.filter(values, lambda v: v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")))
+    dates = F.size(F.filter(values, lambda v: v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")))
     return (F.when(dates == 1, F.lit(ONE_WAY)).when(dates == 2, F.lit(ROUND_TRIP))
             .otherwise(F.lit(UNKNOWN)))
 
@@ -61,17 +61,14 @@ def behavior_code(name: Column) -> Column:
     return F.when(name == QUERY, F.lit(0)).when(name == BOOK, F.lit(1))
 
 
-def flag_known_bad(df: DataFrame, bad_addresses: DataFrame, addr_col: str = "remote_addr",
-                   broadcast_rows: int = 1_000_000) -> DataFrame:
+def flag_known_bad(df: DataFrame, bad_addresses: DataFrame, addr_col: str = "remote_addr") -> DataFrame:
     """Add ``high_frq_ip``: the address equals a listed address as exact text.
 
-    The list is a DataFrame of distinct non-NULL addresses. It is broadcast
-    when a bounded count shows it is small; a larger list is joined with a
-    shuffle, where adaptive execution splits the partition of a hot address.
+    The list is a DataFrame of distinct non-NULL addresses. Adaptive execution
+    broadcasts it if its bytes allow, and otherwise splits the partition of a
+    hot address.
     """
     listed = bad_addresses.select(F.col("bad_addr"), F.lit(True).alias("_listed"))
-    small = bad_addresses.limit(broadcast_rows + 1).count() <= broadcast_rows
-    side = F.broadcast(listed) if small else listed
-    return (df.join(side, df[addr_col] == side["bad_addr"], "left")
+    return (df.join(listed, df[addr_col] == listed["bad_addr"], "left")
             .withColumn("high_frq_ip", F.coalesce(F.col("_listed"), F.lit(False)))
             .drop("bad_addr", "_listed"))

@@ -46,7 +46,7 @@ def split_access_lines(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     conn = field(value, FIELD_COUNT - 1)
-    conn_int = F.when(conn.rlike("^[+-]?[0-9]+$"), conn.try_cast("int"))
+    conn_int = F.when(conn.rlike(r"^[+-]?[0-9]+\z"), conn.try_cast("int"))
     return (lines.withColumn("field_count", field_count(value))
             .withColumn("connection_active",
                         F.when(F.col("field_count") == FIELD_COUNT, conn_int))

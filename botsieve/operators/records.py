@@ -33,7 +33,8 @@ def json_object(col: Column, schema: T.StructType) -> Column:
     """Parse a JSON object into a struct; NULL when the text is not a JSON object."""
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
     parsed = F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                             "mode": "PERMISSIVE"})
+                                             "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                             "allowNonNumericNumbers": "false"})
     return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(),
                   parsed.dropFields("_corrupt_record"))
 

@@ -113,3 +113,20 @@ def test_combined_patterns_keep_semantics(spark):
     assert [r[0] for r in df.select(cond).collect()] == [True, True, False, True, False, False]
     combined = text.any_full_match(F.col("s"), ["(?i)abc", "def"])
     assert [r[0] for r in df.select(combined).collect()] == [True, True, False, False, False, False]
+
+
+def test_strict_escapes_anchors_and_clock_changes(spark):
+    from botsieve.functions.text import url_decode, utc_text
+    from botsieve.operators.classify import travel_type_from_referrer
+    given = ["%+1", "%EF%BF%BD%FF", "%EF%BF%BD", "a+b%20c", "50%"]
+    found = spark.createDataFrame([(v,) for v in given], "v string").select(url_decode(F.col("v")).alias("d")).collect()
+    assert [r["d"] for r in found] == [None, None, "\ufffd", "a b c", None]
+    dated = spark.createDataFrame([("/a?d=2026-03-16\n",)], "v string").select(travel_type_from_referrer(F.col("v")).alias("t"))
+    assert dated.head()["t"] == "Unknown"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        when = spark.range(1).select(utc_text(F.timestamp_seconds(F.lit(1793514600))).alias("t")).head()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert when == "2026-11-01 06:30:00"
