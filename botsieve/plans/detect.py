@@ -184,18 +184,18 @@ def rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("line_id", "h.flow_id", "h.rule_id", "h.value", "h.hit", "h.earned"))
 
 
-def _record_verdicts(d: Detection) -> DataFrame:
+def record_verdicts(d: Detection) -> DataFrame:
     return d.record_features().select(
         "line_id", "window_end", "remote_addr", "request",
         F.explode(scoring.verdicts(d.snapshot.flows, F.col("window_end"))).alias("v"))
 
 
 def flow_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _record_verdicts(detection(spark, tables_dir)).select("line_id", "v.flow_id", "v.flow_score")
+    return record_verdicts(detection(spark, tables_dir)).select("line_id", "v.flow_id", "v.flow_score")
 
 
 def flow_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _record_verdicts(detection(spark, tables_dir)).select(
+    return record_verdicts(detection(spark, tables_dir)).select(
         "line_id", "v.flow_id", "v.flow_score", "v.flow_limit", "v.is_up_limited",
         "v.strategy_code", "v.hit_rules", "v.hit_time")
 

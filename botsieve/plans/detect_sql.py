@@ -86,7 +86,7 @@ _SCORED = _FEATURES + r""", flows AS (
 ), flow_rules AS (
   SELECT f.flow_id, f.flow_limit, r.id AS rule_id, n.rule_real_name AS feature, r.status,
          CASE WHEN n.rule_real_name = 'accessPageIntervalLessThanDefault' THEN r.arg1 ELSE r.arg0 END AS threshold,
-         r.score AS weight
+         coalesce(r.score, 0) AS weight
   FROM flows f JOIN scoring_rules r ON r.process_id = f.flow_id AND r.crawler_type = 0
   JOIN rule_names n ON n.rule_name = r.rule_name
 ), hits AS (
@@ -189,3 +189,58 @@ FLOW_VERDICTS_SQL = _SCORED + r"""
 SELECT line_id, flow_id, score AS flow_score, flow_limit, score > flow_limit AS is_up_limited,
        flow_id AS strategy_code, coalesce(hit_rules, []) AS hit_rules, make_timestamp(we * 1000000) AS hit_time
 FROM verdicts"""
+
+OFFENDER_DAILY_REPORT_SQL = _SCORED + r"""
+SELECT CAST(make_timestamp(we * 1000000) AS DATE) AS day, remote_addr, flow_id, count(DISTINCT we) AS windows
+FROM verdicts WHERE score > flow_limit GROUP BY ALL"""
+
+RULE_HIT_RATES_SQL = _SCORED + r""", per_group AS (
+  SELECT DISTINCT we, remote_addr, request, flow_id, rule_id, hit FROM earned
+)
+SELECT make_timestamp(we // 3600 * 3600000000) AS hour, flow_id, CAST(rule_id AS VARCHAR) AS rule_id,
+       count(*) AS groups, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE hit) / count(*) AS hit_rate
+FROM per_group GROUP BY ALL"""
+
+BLACKLIST_IMPACT_HOURLY_SQL = _SCORED + r""", flagged AS (
+  SELECT DISTINCT remote_addr, we FROM verdicts WHERE score > flow_limit
+), replayed AS (
+  SELECT t.sec, t.remote_addr, EXISTS (
+           SELECT 1 FROM flagged g
+           WHERE g.remote_addr = t.remote_addr AND g.we <= t.sec AND t.sec < g.we + 3600) AS blocked
+  FROM crit t
+)
+SELECT make_timestamp(sec // 3600 * 3600000000) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE blocked) AS blocked, count(DISTINCT remote_addr) FILTER (WHERE blocked) AS blocked_addresses
+FROM replayed GROUP BY ALL"""
+
+ROUTE_LOOK_TO_BOOK_SQL = _SCORED + r""", booking_fields AS (
+  SELECT string_split(value, '#CS#') AS f FROM booking_records
+), booking_payloads AS (
+  SELECT CASE WHEN json_valid(f[18]) THEN f[18] END AS payload FROM booking_fields WHERE len(f) = 19
+), rides AS (
+  SELECT upper(trim(dep)) AS origin, upper(trim(arr)) AS destination, 1 AS search, 0 AS booking,
+         CASE WHEN line_id IN (SELECT line_id FROM best) THEN 1 ELSE 0 END AS flagged
+  FROM recs
+  UNION ALL
+  SELECT upper(trim(payload ->> '$.depCity[0]')), upper(trim(payload ->> '$.arrCity[0]')), 0, 1, 0
+  FROM booking_payloads
+)
+SELECT origin, destination, CAST(sum(search) AS BIGINT) AS searches, CAST(sum(flagged) AS BIGINT) AS flagged_searches,
+       CAST(sum(booking) AS BIGINT) AS bookings,
+       CASE WHEN sum(booking) > 0 THEN (sum(search) - sum(flagged)) / sum(booking) END AS look_to_book
+FROM rides WHERE origin NOT IN ('', 'NULL') AND destination NOT IN ('', 'NULL') GROUP BY ALL"""
+
+
+def _over_bookings(sql: str) -> str:
+    """The same statement over booking records and the seat-hoarding flows."""
+    return (sql.replace("FROM search_records", "FROM booking_records").replace("p.status = 0", "p.status = 1")
+            .replace("r.crawler_type = 0", "r.crawler_type = 1")
+            .replace("crawler_blacklist_thresholds", "occ_blacklist_thresholds"))
+
+
+SEAT_HOARDING_DETECTION_SQL = _over_bookings(DETECT_CRAWLERS_BATCH_SQL)
+
+BOOKING_RECORDS_SCORING_SQL = _over_bookings(_SCORED) + r"""
+SELECT line_id, flow_id, make_timestamp(we * 1000000) AS window_end, remote_addr, score AS flow_score, flow_limit,
+       coalesce(score > flow_limit, false) AS is_up_limited, coalesce(hit_rules, []) AS hit_rules
+FROM verdicts"""

@@ -26,14 +26,22 @@ def raw_to_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.Detection(searches, rules_mod.load_detection_rules(spark, tables_dir)).detections()
 
 
+def booking_detection(spark: SparkSession, tables_dir: str) -> detect.Detection:
+    """Seat-hoarding flows over booking records: the features of crawler detection with other rules and limits."""
+    bookings = rec.import_processed_lines(tables.booking_lines(spark, tables_dir))
+    return detect.Detection(bookings, rules_mod.load_detection_rules(spark, tables_dir, mode=1))
+
+
 def seat_hoarding_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Addresses over the limit of a seat-hoarding flow (mode 1), per window.
+    """Addresses over the limit of a seat-hoarding flow (mode 1), per window of bookings."""
+    return booking_detection(spark, tables_dir).detections()
 
-    Seat-hoarding flows score the same window features as crawler flows, with
-    their own rules and limits.
-    """
-    snapshot = rules_mod.load_detection_rules(spark, tables_dir, mode=1)
-    return detect.Detection(detect.imported_records(spark, tables_dir), snapshot).detections()
+
+def booking_records_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every booking record with its verdict from each seat-hoarding flow."""
+    return detect.record_verdicts(booking_detection(spark, tables_dir)).select(
+        "line_id", "v.flow_id", "window_end", "remote_addr", "v.flow_score", "v.flow_limit", "v.is_up_limited",
+        "v.hit_rules")
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,10 @@
 """Rule tables: read, validate and snapshot the small tables that drive jobs.
 
 Patterns, paths, thresholds and weights live in tables so operators can
-change them while jobs run. Pattern-like rules are small by nature (tens to
-hundreds of rows); they are collected once per run or micro-batch, checked
-against a hard size bound and compiled into literal Spark expressions, which
-lets Catalyst fold them and compile each regular expression once. The list of
+change them while jobs run. Pattern-like rules are written by people, so their
+number does not grow with traffic; they are collected once per run or
+micro-batch and compiled into literal Spark expressions, which lets Catalyst
+fold them and compile each regular expression once. The list of
 known-bad addresses can grow with traffic, so it is never collected: it stays
 a DataFrame and is joined.
 """
@@ -20,21 +20,6 @@ from pyspark.sql import functions as F
 
 from botsieve.sources.tables import read_table
 
-# Upper bound on the rows of any rule table that is compiled into expressions.
-MAX_RULE_ROWS = 2000
-
-
-class RuleTableTooLarge(ValueError):
-    pass
-
-
-def collect_bounded(df: DataFrame, what: str, limit: int = MAX_RULE_ROWS) -> list:
-    """Collect a small table, refusing to pull more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise RuleTableTooLarge(f"{what} has more than {limit} rows; it cannot be compiled")
-    return rows
-
 
 @dataclass(frozen=True)
 class ScoringRule:
@@ -144,7 +129,7 @@ def load_flows(spark: SparkSession, tables_dir: str, mode: int = 0) -> tuple[Flo
         read_table(spark, tables_dir, "rule_names"),
         mode,
     )
-    rows = collect_bounded(df, "flow_rule_lists")
+    rows = df.collect()
     flows = []
     for row in sorted(rows, key=lambda r: r["flow_id"]):
         rules = tuple(
@@ -157,19 +142,19 @@ def load_flows(spark: SparkSession, tables_dir: str, mode: int = 0) -> tuple[Flo
 
 def load_critical_patterns(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
     df = read_table(spark, tables_dir, "critical_pages").select("critical_page_match_expression")
-    rows = collect_bounded(df, "critical_pages")
+    rows = df.collect()
     return tuple(sorted({r[0] for r in rows if r[0] is not None}))
 
 
 def load_filter_patterns(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
-    rows = collect_bounded(read_table(spark, tables_dir, "filter_rules").select("value"), "filter_rules")
+    rows = read_table(spark, tables_dir, "filter_rules").select("value").collect()
     return tuple(sorted({r[0] for r in rows if r[0] is not None}))
 
 
 def load_classify_patterns(spark: SparkSession, tables_dir: str) -> dict:
     df = read_table(spark, tables_dir, "classify_rules").select("expression", "flight_type", "operation_type")
     groups: dict = {}
-    for r in collect_bounded(df, "classify_rules"):
+    for r in df.collect():
         if r["expression"] is None or r["flight_type"] not in (0, 1) or r["operation_type"] not in (0, 1):
             continue
         groups.setdefault((r["flight_type"], r["operation_type"]), set()).add(r["expression"])
@@ -177,7 +162,7 @@ def load_classify_patterns(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def load_extraction_rules(spark: SparkSession, tables_dir: str) -> tuple[ExtractionRule, ...]:
-    rows = collect_bounded(read_table(spark, tables_dir, "analyze_rules"), "analyze_rules")
+    rows = read_table(spark, tables_dir, "analyze_rules").collect()
     return tuple(ExtractionRule(r.asDict()) for r in sorted(rows, key=lambda r: r["id"]))
 
 
@@ -202,10 +187,3 @@ def load_preprocess_rules(spark: SparkSession, tables_dir: str) -> RuleSnapshot:
         classify_patterns=load_classify_patterns(spark, tables_dir),
         extraction_rules=load_extraction_rules(spark, tables_dir),
     )
-
-
-def load_all_rules(spark: SparkSession, tables_dir: str) -> RuleSnapshot:
-    pre = load_preprocess_rules(spark, tables_dir)
-    det = load_detection_rules(spark, tables_dir)
-    return RuleSnapshot(pre.filter_patterns, pre.classify_patterns, pre.extraction_rules,
-                        det.critical_patterns, det.flows)

@@ -67,5 +67,10 @@ def search_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "search_records", LINE_SCHEMA))
 
 
+def booking_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed booking lines in the 19-field transport format."""
+    return spread(read_table(spark, tables_dir, "booking_records", LINE_SCHEMA))
+
+
 def blacklist_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "blacklist_backup", BLACKLIST_BACKUP_SCHEMA)
