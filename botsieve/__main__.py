@@ -2,7 +2,7 @@
 
 Jobs:
   batch              preprocess, detect and back up the blacklist for one table folder
-  restore            rebuild the live blacklist from the last two hours of backups
+  restore            rebuild the live blacklist in --out from the last two hours of its backups
   preprocess-stream  continuous preprocessing of raw lines (Parquet folder or Kafka)
   detect-stream      continuous crawler detection over processed search lines
 """
@@ -59,10 +59,10 @@ def main(argv=None) -> None:
         from botsieve.plans.pipeline import run_batch
         run_batch(spark, args.tables, args.out)
     elif args.job == "restore":
-        from botsieve.plans.blacklist import blacklist_restore
+        from botsieve.plans.blacklist import restore_from_folder
+        from botsieve.sources.keyvalue import TableStore
         as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc)
-        restored = blacklist_restore(spark, args.tables, as_of=as_of)
-        restored.write.mode("overwrite").parquet(args.out)
+        restore_from_folder(spark, f"{args.out}/blacklist_backup", TableStore(f"{args.out}/blacklist", as_of), as_of)
     elif args.job == "preprocess-stream":
         from botsieve.streaming import preprocess_stream
         q = preprocess_stream.start(spark, _lines(spark, args), args.tables,

@@ -76,13 +76,21 @@ def json_schema(paths) -> T.StructType:
     return build(tree)
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_members(text: Column) -> Column:
+    """Top-level members of a JSON object as texts; NULL when the text is not exactly one JSON object.
+
+    The object is read as the only element of a list, so text after it is an error too.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object; NULL when the text is not one."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                              "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                                              "allowNonNumericNumbers": "false"})
-    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), parsed)
+    """Parse a JSON object; NULL when the text is not one. Members of another type than asked for are NULL."""
+    return F.when(json_members(text).isNotNull(), F.from_json(text, schema, STRICT_JSON))
 
 
 def json_path_value(parsed: Column, path: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.text import utc_wall_clock
+from botsieve.session import materialize
 
 ENTRY_LIFE_SECONDS = 3600
 KEY_PREFIX = "bl"
@@ -63,6 +64,23 @@ def write_backup(entries: DataFrame, root: str, batch_id: int | None = None) ->
      .partitionBy("year", "month", "day", "hour", "batch_id").parquet(root))
 
 
+def record_entries(scored: DataFrame, backup_root: str, store, as_of: dt.datetime | None = None) -> DataFrame:
+    """Back up the entries of scored groups by hour and publish them with the life they have left at ``as_of``.
+
+    By default that is the time of the latest hit, which is when a job over past data would have run.
+    """
+    entries = materialize(entries_from_verdicts(scored))
+    write_backup(entries, backup_root)
+    timed = entries.withColumn("expires_ms", F.col("key_exp_time").cast("long"))
+    if as_of is None:
+        last = timed.agg(F.max("expires_ms")).first()[0]
+        if last is None:
+            return entries
+        as_of = dt.datetime.fromtimestamp(last / 1000 - ENTRY_LIFE_SECONDS, dt.timezone.utc)
+    store.publish(alive_at(timed, as_of))
+    return entries
+
+
 def backup_hours_filter(as_of: dt.datetime) -> Column:
     """Predicate on the partition columns selecting the hour of ``as_of`` and the one before."""
     t = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)

@@ -3,7 +3,10 @@
 A processed record travels between the preprocessing and the detection jobs
 as one line of 19 fields joined by ``#CS#``: payloads as JSON objects, labels
 by name and every missing or empty value as the text ``NULL``. Export and
-import are exact inverses up to that NULL convention.
+import are exact inverses up to that NULL convention, with one exception: where
+a text field holds the separator, or ends so that it would run into one, the
+separator's ``#`` is written as ``%23`` and stays so. In payloads it is written
+as a JSON escape, which import undoes.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from botsieve.functions.paths import parse_json_object
 from botsieve.functions.text import parse_event_time, split_fields
 from botsieve.operators.payload_schema import (BOOKING_FIELDS, BOOKING_PAYLOAD, SEARCH_FIELDS,
                                                SEARCH_PAYLOAD)
@@ -31,12 +35,7 @@ TRANSPORT_FIELDS = [
 
 def json_object(col: Column, schema: T.StructType) -> Column:
     """Parse a JSON object into a struct; NULL when the text is not a JSON object."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                             "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                                             "allowNonNumericNumbers": "false"})
-    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(),
-                  parsed.dropFields("_corrupt_record"))
+    return parse_json_object(col, schema)
 
 
 def payload_columns(payload: Column, prefix: str, names: list[str]) -> list[Column]:
@@ -98,7 +97,12 @@ def import_processed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _as_text(col: Column) -> Column:
-    return F.when(col.isNull() | (col == ""), F.lit(NULL_TEXT)).otherwise(col)
+    whole = F.when(col.contains("#CS"), F.regexp_replace(col, r"#CS(?=#|\z)", "%23CS")).otherwise(col)
+    return F.when(col.isNull() | (col == ""), F.lit(NULL_TEXT)).otherwise(whole)
+
+
+def _as_json(payload: Column) -> Column:
+    return F.coalesce(F.replace(F.to_json(payload), F.lit("#CS"), F.lit("\\u0023CS")), F.lit(NULL_TEXT))
 
 
 def payload_struct(df: DataFrame, prefix: str, schema: T.StructType) -> Column:
@@ -136,8 +140,8 @@ def export_processed_lines(records: DataFrame) -> DataFrame:
         _as_text(F.col("arr_city")),
         _as_text(F.col("session_id")),
         _as_text(F.col("user_id")),
-        _as_text(F.to_json(query)),
-        _as_text(F.to_json(book)),
+        _as_json(query),
+        _as_json(book),
         _as_text(F.col("http_referrer")),
     ]
     return records.select("line_id", F.concat_ws(SEPARATOR, *parts).alias("line"))

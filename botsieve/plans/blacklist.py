@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators import blacklist as bl
 from botsieve.plans import detect
-from botsieve.session import scratch_dir
+from botsieve.session import materialize, scratch_dir
 from botsieve.sources import tables
 from botsieve.sources.keyvalue import TableStore
 
@@ -25,17 +25,15 @@ def _live_keys(spark: SparkSession, live_keys) -> DataFrame:
     return spark.createDataFrame([(k,) for k in (live_keys or ())], "key string")
 
 
-def blacklist_write(spark: SparkSession, tables_dir: str, backup_root: str | None = None) -> DataFrame:
-    """Expiring entries for every (address, flow) over its limit, backed up hourly.
+def blacklist_write(spark: SparkSession, tables_dir: str, backup_root: str | None = None,
+                    store=None) -> DataFrame:
+    """Expiring entries for every (address, flow) over its limit, published and backed up hourly.
 
-    Without a ``backup_root`` the entries are only returned; with one they are
-    also appended as Parquet partitioned by year, month, day and hour.
+    Folders that the caller does not name are made under the checkpoint folder.
     """
-    d = detect.detection(spark, tables_dir)
-    entries = bl.entries_from_verdicts(d.scored_groups())
-    if backup_root:
-        bl.write_backup(entries, backup_root)
-    return entries
+    return bl.record_entries(detect.detection(spark, tables_dir).scored_groups(),
+                             backup_root or scratch_dir(spark, "blacklist-backup"),
+                             store or TableStore(scratch_dir(spark, "blacklist")))
 
 
 def blacklist_backup_scan(spark: SparkSession, tables_dir: str,
@@ -47,14 +45,9 @@ def blacklist_backup_scan(spark: SparkSession, tables_dir: str,
 
 def scan_backup_folder(spark: SparkSession, backup_root: str, as_of: dt.datetime) -> DataFrame:
     """The same scan over a folder written by ``write_backup``; missing hours are no error."""
-    try:
-        df = spark.read.parquet(backup_root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], "key_exp_time string, key string, value string, "
-                                         "year int, month int, day int, hour int")
-    return df.where(bl.backup_hours_filter(as_of)).select(*BACKUP_COLUMNS)
+    written = tables.read_or_empty(spark, backup_root, "key_exp_time string, key string, value string, "
+                                                       "year int, month int, day int, hour int")
+    return written.where(bl.backup_hours_filter(as_of)).select(*BACKUP_COLUMNS)
 
 
 def latest_blacklist_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +81,15 @@ def publish_expiring_entries(spark: SparkSession, tables_dir: str, live_keys=(),
     return rows
 
 
+def _restore(scanned: DataFrame, live_keys: DataFrame, as_of: dt.datetime, store) -> DataFrame:
+    """Publish the latest unexpired entry of each key that is not live, with its remaining life."""
+    alive = bl.alive_at(bl.latest_entries(scanned), as_of)
+    restored = materialize(bl.absent_from(alive, live_keys).select(
+        "key", "value", F.timestamp_millis("expires_ms").alias("expires_at"), "ttl_seconds"))
+    store.publish(restored)
+    return restored
+
+
 def blacklist_restore(spark: SparkSession, tables_dir: str, live_keys=(),
                       as_of: dt.datetime = DEFAULT_AS_OF, writer=None) -> DataFrame:
     """Rebuild the live blacklist from the backups of the current and previous hour.
@@ -96,10 +98,23 @@ def blacklist_restore(spark: SparkSession, tables_dir: str, live_keys=(),
     per key, drops expired ones and keys already live, and publishes the rest
     with their remaining life.
     """
-    scanned = blacklist_backup_scan(spark, tables_dir, as_of)
-    alive = bl.alive_at(bl.latest_entries(scanned), as_of)
-    restored = bl.absent_from(alive, _live_keys(spark, live_keys)).select(
-        "key", "value", F.timestamp_millis("expires_ms").alias("expires_at"), "ttl_seconds")
-    if writer is not None:
-        writer.publish(restored)
-    return restored
+    return _restore(blacklist_backup_scan(spark, tables_dir, as_of), _live_keys(spark, live_keys), as_of,
+                    writer or TableStore(scratch_dir(spark, "blacklist")))
+
+
+def restore_from_folder(spark: SparkSession, backup_root: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
+    """The same restore from the backups that detection jobs wrote, into a store that may hold live keys."""
+    return _restore(scan_backup_folder(spark, backup_root, as_of), store.live_keys(spark), as_of, store)
+
+
+def blacklist_cycle(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish and back up what detection found until ``as_of``, lose the live blacklist and restore it.
+
+    The loss is an empty store in place of the first one.
+    """
+    scored = detect.detection(spark, tables_dir).scored_groups().where(
+        F.col("window_end") <= F.lit(as_of).cast("timestamp"))
+    backup_root = scratch_dir(spark, "blacklist-backup")
+    bl.record_entries(scored, backup_root, TableStore(scratch_dir(spark, "blacklist"), as_of), as_of)
+    emptied = TableStore(scratch_dir(spark, "blacklist"), as_of)
+    return restore_from_folder(spark, backup_root, emptied, as_of)

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.text import any_full_match
+from botsieve.operators import blacklist as bl
 from botsieve.operators import features as feat
 from botsieve.operators import records as rec
 from botsieve.operators import scoring
+from botsieve.session import materialize, scratch_dir
 from botsieve.sources import rules as rules_mod
 from botsieve.sources import tables
+from botsieve.sources.keyvalue import TableStore
 
 DETECTION_COLUMNS = ["window_end", "remote_addr", "request", "flow_id", "flow_score",
                      "flow_limit", "hit_rules"]
@@ -46,8 +49,6 @@ class Detection:
                            windowing: feat.Windowing = feat.DEFAULT_WINDOWING,
                            short_gap_limit: float = 10.0) -> "Detection":
         """Detection over closed (window, address, request) groups of a stream."""
-        from botsieve.session import materialize
-
         # A micro-batch DataFrame is recomputed by every branch that reads it; compute it once.
         requests = materialize(feat.requests_from_window_groups(groups, critical_flag(snapshot), windowing))
         return cls(None, snapshot, windowing, short_gap_limit,
@@ -59,13 +60,27 @@ class Detection:
     def scored_groups(self) -> DataFrame:
         return scoring.with_verdicts(self.groups, self.snapshot.flows)
 
+    def offending_groups(self) -> DataFrame:
+        return self.scored_groups().where(F.col("offending_score").isNotNull())
+
     def offenders(self) -> DataFrame:
-        scored = self.scored_groups().where(F.col("offending_score").isNotNull())
-        return scoring.offender_per_address(scored)
+        return scoring.offender_per_address(self.offending_groups())
+
+    def detections_blocked(self, backup_root: str | None = None, store=None) -> DataFrame:
+        """Detections, with their blacklist entries published and backed up.
+
+        Folders that the caller does not name are made under the checkpoint folder.
+        """
+        groups = materialize(self.offending_groups())
+        spark = groups.sparkSession
+        bl.record_entries(groups, backup_root or scratch_dir(spark, "blacklist-backup"),
+                          store or TableStore(scratch_dir(spark, "blacklist")))
+        return self.detections(groups)
 
-    def detections(self) -> DataFrame:
+    def detections(self, groups: DataFrame | None = None) -> DataFrame:
         """One row per offending (window_end, address) with its chosen verdict."""
-        return self.offenders().select(
+        chosen = self.offenders() if groups is None else scoring.offender_per_address(groups)
+        return chosen.select(
             "window_end", "remote_addr", "request",
             F.col("best.flow_id").alias("flow_id"),
             F.round(F.col("best.flow_score"), 4).alias("flow_score"),
@@ -218,4 +233,4 @@ def offender_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_crawlers_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offending client addresses per window with the verdict of their chosen record."""
-    return detection(spark, tables_dir).detections()
+    return detection(spark, tables_dir).detections_blocked()

@@ -213,6 +213,18 @@ SELECT make_timestamp(sec // 3600 * 3600000000) AS hour, count(*) AS requests,
        count(*) FILTER (WHERE blocked) AS blocked, count(DISTINCT remote_addr) FILTER (WHERE blocked) AS blocked_addresses
 FROM replayed GROUP BY ALL"""
 
+BLACKLIST_CYCLE_SQL = _SCORED + r""", latest AS (
+  SELECT remote_addr, flow_id, max(we) AS we, arg_max(score, (we, score)) AS score
+  FROM verdicts WHERE score > flow_limit AND make_timestamp(we * 1000000) <= TIMESTAMP '2026-03-16 05:30:00'
+  GROUP BY remote_addr, flow_id
+), entries AS (
+  SELECT *, make_timestamp((we + 3600) * 1000000) AS expires_at FROM latest
+)
+SELECT 'bl:' || remote_addr || ':' || flow_id AS key,
+       remote_addr || '|' || flow_id || '|' || CAST(round(score, 4) AS VARCHAR) || '|' || flow_id AS value, expires_at,
+       CAST(epoch(expires_at - TIMESTAMP '2026-03-16 05:30:00') AS BIGINT) AS ttl_seconds
+FROM entries WHERE expires_at > TIMESTAMP '2026-03-16 05:30:00'"""
+
 ROUTE_LOOK_TO_BOOK_SQL = _SCORED + r""", booking_fields AS (
   SELECT string_split(value, '#CS#') AS f FROM booking_records
 ), booking_payloads AS (

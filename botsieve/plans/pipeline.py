@@ -7,23 +7,43 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators import blacklist as bl
 from botsieve.operators import records as rec
 from botsieve.operators.preprocess import RECORD_COLUMNS
-from botsieve.plans import detect
+from botsieve.plans import detect, monitoring
 from botsieve.plans import preprocess as pre
+from botsieve.session import scratch_dir, stages_removed
 from botsieve.sources import rules as rules_mod
 from botsieve.sources import tables
+from botsieve.sources.keyvalue import TableStore
+
+
+@dataclass(frozen=True)
+class BatchOutputs:
+    """Folders written by ``run_batch``."""
+
+    root: str
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
 
 def raw_to_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw access lines through preprocessing and search routing into crawler detection.
 
     Processed search records feed detection directly, without the text round
-    trip; rejected, static, booking and unlabeled lines never reach it.
+    trip; rejected, static, booking and unlabeled lines never reach it. Processed
+    records, rejects and blacklist entries are stored under the checkpoint folder.
     """
-    searches = pre.plan(spark, tables_dir).records().where(F.col("behavior_type") == "Query")
-    return detect.Detection(searches, rules_mod.load_detection_rules(spark, tables_dir)).detections()
+    return _run(spark, tables_dir, BatchOutputs(scratch_dir(spark, "batch")))
+
+
+def _run(spark: SparkSession, tables_dir: str, out: BatchOutputs) -> DataFrame:
+    plan = pre.plan(spark, tables_dir)
+    plan.rejects.write.mode("overwrite").parquet(out.path("rejects"))
+    plan.records().write.mode("overwrite").parquet(out.path("processed"))
+    searches = spark.read.parquet(out.path("processed")).where(F.col("behavior_type") == "Query")
+    found = detect.Detection(searches.select(*RECORD_COLUMNS), rules_mod.load_detection_rules(spark, tables_dir))
+    return found.detections_blocked(out.path("blacklist_backup"), TableStore(out.path("blacklist")))
 
 
 def booking_detection(spark: SparkSession, tables_dir: str) -> detect.Detection:
@@ -34,7 +54,7 @@ def booking_detection(spark: SparkSession, tables_dir: str) -> detect.Detection:
 
 def seat_hoarding_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses over the limit of a seat-hoarding flow (mode 1), per window of bookings."""
-    return booking_detection(spark, tables_dir).detections()
+    return booking_detection(spark, tables_dir).detections_blocked()
 
 
 def booking_records_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,39 +64,20 @@ def booking_records_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         "v.hit_rules")
 
 
-@dataclass(frozen=True)
-class BatchOutputs:
-    """Folders written by ``run_batch``."""
-
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-
 def run_batch(spark: SparkSession, tables_dir: str, output_root: str) -> BatchOutputs:
     """Run the whole batch job and write every output as Parquet.
 
     Writes processed records, rejects, search and booking lines in transport
-    format, offenders and blacklist entries (with hourly backups). The
-    processed records are written once and read back, which cuts the lineage
-    so detection does not recompute preprocessing.
+    format, traffic per server, offenders, and blacklist entries: the live
+    store and its hourly backups. Intermediate stages are deleted at the end.
     """
     out = BatchOutputs(output_root)
-    plan = pre.plan(spark, tables_dir)
-    plan.rejects.write.mode("overwrite").parquet(out.path("rejects"))
-    records = plan.records()
-    records.write.mode("overwrite").parquet(out.path("processed"))
-    processed = spark.read.parquet(out.path("processed"))
-    routed = processed.where(F.col("behavior_type").isin("Query", "Book"))
+    with stages_removed(spark):
+        _run(spark, tables_dir, out).write.mode("overwrite").parquet(out.path("offenders"))
+        monitoring.traffic_monitoring(spark, tables_dir).write.mode("overwrite").parquet(out.path("server_metrics"))
+    routed = spark.read.parquet(out.path("processed")).where(F.col("behavior_type").isin("Query", "Book"))
     (rec.export_processed_lines(routed)
      .join(routed.select("line_id", F.when(F.col("behavior_type") == "Query", "search")
                          .otherwise("booking").alias("topic")), "line_id")
      .write.mode("overwrite").partitionBy("topic").parquet(out.path("lines")))
-    det = detect.Detection(processed.where(F.col("behavior_type") == "Query").select(*RECORD_COLUMNS),
-                           rules_mod.load_detection_rules(spark, tables_dir))
-    scored = det.scored_groups().where(F.col("offending_score").isNotNull())
-    scored.write.mode("overwrite").parquet(out.path("scored"))
-    scored = spark.read.parquet(out.path("scored"))
-    bl.write_backup(bl.entries_from_verdicts(scored), out.path("blacklist_backup"))
     return out

@@ -147,8 +147,7 @@ def json_path_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level JSON members as a map; a repeated name keeps its last value."""
-    m = F.from_json(F.col("request_body"), "map<string,string>",
-                    {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    m = paths.json_members(F.col("request_body"))
     entries = F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v")))
     deduped = F.transform(keep_last_per_key(entries), lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
     return (_parsed(spark, tables_dir)

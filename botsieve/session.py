@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +59,26 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/botsieve/{purpose}-{uuid.uuid4().hex}"
 
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def stages_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete what `materialize` writes inside this block when the block ends.
+
+    For jobs that write their results themselves; a DataFrame that leaves the block must not read a stage.
+    """
+    made: list[str] = []
+    token = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df):
     """Compute a DataFrame once and cut its lineage, for plans that read it several times.
 
@@ -71,5 +94,7 @@ def materialize(df):
     if not root:
         return df.persist()
     path = scratch_dir(spark, "stage")
+    if (made := _stages.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

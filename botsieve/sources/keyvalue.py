@@ -13,11 +13,14 @@ plug in their store; two writers are provided:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.sources.tables import read_or_empty
+
 
 class PartitionWriter:
     """Write ``(key, value, ttl_seconds)`` rows through a per-partition client.
@@ -48,16 +51,23 @@ class PartitionWriter:
 
 
 class TableStore:
-    """A Parquet table of published entries with their expiry instant."""
+    """A Parquet table of published entries with their expiry instant.
+
+    ``now`` is the time of publishing, for runs over past data; by default the clock's.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, now: dt.datetime | None = None):
         self.path = path
+        self.now = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
     def publish(self, entries: DataFrame) -> None:
         (entries.select("key", "value", "ttl_seconds",
-                        (F.current_timestamp() + F.make_interval(secs=F.col("ttl_seconds")))
+                        (self.now + F.make_interval(secs=F.col("ttl_seconds")))
                         .alias("expires_at"))
          .write.mode("append").parquet(self.path))
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return read_or_empty(spark, self.path, "key string, value string, ttl_seconds long, expires_at timestamp")
+
+    def live_keys(self, spark) -> DataFrame:
+        return self.read(spark).where(F.col("expires_at") > self.now).select("key").distinct()

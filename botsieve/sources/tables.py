@@ -41,6 +41,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or no rows when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores over all of them.
 

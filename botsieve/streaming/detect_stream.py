@@ -24,6 +24,7 @@ from botsieve.operators import features as feat
 from botsieve.operators import records as rec
 from botsieve.operators.blacklist import hour_parts
 from botsieve.plans.detect import DETECTION_COLUMNS, Detection
+from botsieve.session import stages_removed
 from botsieve.sources import rules as rules_mod
 from botsieve.streaming.runner import read_batches, watermark_of, write_batch
 
@@ -48,6 +49,13 @@ def imported(lines: DataFrame) -> DataFrame:
 
 def score_closed_windows(spark: SparkSession, groups: DataFrame, batch_id: int, tables_dir: str,
                          out: DetectOutputs, windowing: feat.Windowing, mode: int = 0) -> None:
+    """Score the windows that closed in one micro-batch; its intermediate stages are deleted afterwards."""
+    with stages_removed(spark):
+        _score(spark, groups, batch_id, tables_dir, out, windowing, mode)
+
+
+def _score(spark: SparkSession, groups: DataFrame, batch_id: int, tables_dir: str,
+           out: DetectOutputs, windowing: feat.Windowing, mode: int) -> None:
     snapshot = rules_mod.load_detection_rules(spark, tables_dir, mode)
     d = Detection.from_window_groups(groups, snapshot, windowing)
     scored = d.scored_groups().where(F.col("offending_score").isNotNull()).persist()

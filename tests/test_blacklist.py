@@ -109,3 +109,15 @@ def test_archive_replay_in_later_hour_adds_nothing(spark, scratch):
     append_hourly(rows, scratch, batch_id=7, run_time=dt.datetime(2026, 3, 16, 11, 0, tzinfo=dt.timezone.utc))
     got = sorted((r["line_id"], r["hour"]) for r in spark.read.parquet(scratch).collect())
     assert got == [(1, 1), (2, 9)]
+
+
+def test_restoring_again_adds_nothing(spark, sf0001, scratch):
+    from botsieve.plans import blacklist
+    backup = f"{scratch}/backup"
+    first, emptied = TableStore(f"{scratch}/live"), TableStore(f"{scratch}/emptied", AS_OF)
+    rows = [(str(AS_OF_MS + 5000), "a", "v", 2026, 3, 16, 5), (str(AS_OF_MS + 500), "b", "v", 2026, 3, 16, 4)]
+    assert first.live_keys(spark).count() == 0
+    bl.write_backup(backups(spark, rows), backup)
+    assert [tuple(r)[::3] for r in blacklist.restore_from_folder(spark, backup, emptied, AS_OF).collect()] == [("a", 5)]
+    assert blacklist.restore_from_folder(spark, backup, emptied, AS_OF).count() == 0
+    assert [r["key"] for r in emptied.read(spark).collect()] == ["a"]

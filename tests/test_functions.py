@@ -130,3 +130,11 @@ def test_strict_escapes_anchors_and_clock_changes(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert when == "2026-11-01 06:30:00"
+
+
+def test_json_objects_are_told_apart_from_other_text(spark):
+    doc = paths.parse_json_object(F.col("s"), paths.json_schema(["$.user", "$.p[*].id", "$.contact.tel"]))
+    row = one(spark, doc, '{"user":"u","contact":"none","p":3}')
+    assert (row["user"], row["p"], row["contact"]) == ("u", None, None)
+    for bad in ['{"user":"u"} junk', "{'user':'u'}", '{"user":NaN}', "null", "", '{"user":"u"}{"user":"v"}', None]:
+        assert one(spark, doc, bad) is None, bad
