@@ -28,15 +28,15 @@ def full_match(col: Column, pattern: str) -> Column:
     return col.rlike(full_match_pattern(pattern))
 
 
-_GROUP_REFERENCE = re.compile(r"\\[1-9]|\\k<")
+_GROUP_REFERENCE = re.compile(r"\\[1-9]|\(\?<[A-Za-z]")
 
 
 def combined_full_match_pattern(patterns: Iterable[str]) -> str | None:
     """One anchored alternation equivalent to "fully matches any of the patterns".
 
     Each pattern keeps its own group, so inline flags stay local to it. Returns
-    None when a pattern refers to a numbered or named group, whose numbering
-    an alternation would shift.
+    None when a pattern refers to a numbered group, whose numbering an
+    alternation would shift, or names one, as names must not repeat.
     """
     unique = sorted({p for p in patterns if p is not None})
     if not unique or any(_GROUP_REFERENCE.search(p) for p in unique):

@@ -61,6 +61,12 @@ def window_ends(sec: Column, w: Windowing = DEFAULT_WINDOWING) -> Column:
         .otherwise(F.array().cast("array<bigint>"))
 
 
+def route_text() -> Column:
+    """Origin and destination as one text. Sets of texts are told apart by hashing, sets of structs pair by pair."""
+    origin, destination = F.coalesce("dep_city", F.lit(NULL_TEXT)), F.coalesce("arr_city", F.lit(NULL_TEXT))
+    return F.concat_ws(":", F.length(origin).cast("string"), origin, destination)
+
+
 def per_second(records: DataFrame, critical: Column) -> DataFrame:
     """Level 1: one row per (second, address, request) of records with an event time.
 
@@ -74,8 +80,7 @@ def per_second(records: DataFrame, critical: Column) -> DataFrame:
         "request",
         critical.alias("critical"),
         F.coalesce("http_user_agent", F.lit(NULL_TEXT)).alias("agent"),
-        F.struct(F.coalesce("dep_city", F.lit(NULL_TEXT)).alias("dep"),
-                 F.coalesce("arr_city", F.lit(NULL_TEXT)).alias("arr")).alias("route"),
+        route_text().alias("route"),
         F.coalesce("session_id", F.lit(NULL_TEXT)).alias("session"),
     )
     return base.groupBy("sec", "remote_addr", "request", "critical").agg(
@@ -276,8 +281,7 @@ def stream_window_groups(records: DataFrame, w: Windowing = DEFAULT_WINDOWING) -
                .groupBy(F.window("event_time", "1 second"), "remote_addr", "request")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.collect_set(F.coalesce("http_user_agent", F.lit(NULL_TEXT))).alias("agents"),
-                    F.collect_set(F.struct(F.coalesce("dep_city", F.lit(NULL_TEXT)).alias("dep"),
-                                           F.coalesce("arr_city", F.lit(NULL_TEXT)).alias("arr"))).alias("routes"),
+                    F.collect_set(route_text()).alias("routes"),
                     F.collect_set(F.coalesce("session_id", F.lit(NULL_TEXT))).alias("sessions")))
     sec = F.unix_seconds(F.col("window.start"))
     return (per_sec

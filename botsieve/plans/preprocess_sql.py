@@ -83,6 +83,33 @@ _BATCHES = _SPLIT + """
 REQUESTS_PER_SERVER_SQL = _BATCHES + """
 SELECT batch_end, server_addr, count(*) AS requests FROM batched GROUP BY batch_end, server_addr"""
 
+MONITORING_EXPIRY_SQL = _SPLIT + """
+, batches AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // 3000000) * 3000000 + 3000000) AS batch_end,
+         count(*) AS lines, count(*) FILTER (WHERE accepted) AS accepted
+  FROM ok JOIN access_lines USING (line_id) GROUP BY ALL
+), entries AS (
+  SELECT 'throughput' AS kind, batch_end, lines FROM batches
+  UNION ALL SELECT 'snapshot', batch_end, accepted FROM batches WHERE accepted > 0
+  UNION ALL SELECT 'latest', max(batch_end), arg_max(lines, batch_end) FROM batches
+)
+SELECT kind, batch_end, batch_end + INTERVAL 1 DAY AS expires_at, lines FROM entries
+WHERE batch_end + INTERVAL 1 DAY > TIMESTAMP '2026-03-17 03:00:00'"""
+
+RULE_PATTERN_COVERAGE_SQL = _SPLIT + """
+, rules AS (
+  SELECT 'filter_rules' AS rule_table, id, value AS pattern FROM filter_rules
+  UNION ALL SELECT 'classify_rules', id, expression FROM classify_rules
+  UNION ALL SELECT 'analyze_rules', id, request_match_expression FROM analyze_rules
+  UNION ALL SELECT 'critical_pages', id, critical_page_match_expression FROM critical_pages
+), hits AS (
+  SELECT line_id, rule_table, id, count(*) OVER (PARTITION BY line_id, rule_table) AS n
+  FROM parsed JOIN rules ON regexp_full_match(request, pattern)
+)
+SELECT r.rule_table, r.id AS rule_id, r.pattern IS NOT NULL AS valid, count(h.line_id) AS matched,
+       count(h.line_id) FILTER (WHERE n = 1) AS only_match
+FROM rules r LEFT JOIN hits h USING (rule_table, id) GROUP BY ALL"""
+
 LAST_ACTIVE_CONNECTIONS_SQL = _BATCHES + """
 SELECT batch_end, server_addr,
        arg_max(connection_active, (CASE WHEN iso THEN parsed_time END IS NOT NULL,

@@ -22,6 +22,7 @@ from botsieve.operators import monitoring as mon
 from botsieve.operators import parse
 from botsieve.operators import records as rec
 from botsieve.operators.preprocess import Preprocess
+from botsieve.operators.rule_checks import LastGoodRules
 from botsieve.sources import rules as rules_mod
 from botsieve.streaming.runner import write_batch
 
@@ -65,12 +66,16 @@ def _throughput(spark: SparkSession, batch_id: int, source_count: int, cost_ms:
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_dir: str,
-                  out: PreprocessOutputs) -> None:
-    """Everything one micro-batch writes."""
+                  out: PreprocessOutputs, rules: LastGoodRules | None = None) -> None:
+    """Everything one micro-batch writes. Faulty rule rows are reported, and the last good rules used."""
     started = time.monotonic()
     lines = lines.persist()
     try:
-        snapshot = rules_mod.load_preprocess_rules(spark, tables_dir)
+        rules = rules or LastGoodRules()
+        snapshot = rules.load(spark, tables_dir)
+        if rules.faults:
+            write_batch(spark.createDataFrame(rules.faults, "rule_table string, rule_id long, reason string"),
+                        out.path("faulty_rules"), batch_id)
         plan = Preprocess(lines, snapshot, rules_mod.address_list(spark, tables_dir))
         write_batch(plan.rejects, out.path("rejects"), batch_id)
         # Requests per server are counted before static requests are dropped.
@@ -113,8 +118,9 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
 def start(spark: SparkSession, lines: DataFrame, tables_dir: str, out: PreprocessOutputs,
           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Start continuous preprocessing of a line stream (see ``botsieve.streaming.sources``)."""
+    rules = LastGoodRules()
     writer = (lines.writeStream
               .option("checkpointLocation", out.checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, tables_dir, out)))
+              .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, tables_dir, out, rules)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

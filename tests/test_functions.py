@@ -138,3 +138,8 @@ def test_json_objects_are_told_apart_from_other_text(spark):
     assert (row["user"], row["p"], row["contact"]) == ("u", None, None)
     for bad in ['{"user":"u"} junk', "{'user':'u'}", '{"user":NaN}', "null", "", '{"user":"u"}{"user":"v"}', None]:
         assert one(spark, doc, bad) is None, bad
+
+
+def test_patterns_may_name_the_same_group(spark):
+    match = text.any_full_match(F.col("s"), ["/a/(?<id>[0-9]+)", "/b/(?<id>[0-9]+)"])
+    assert [one(spark, match, s) for s in ("/a/1", "/b/2", "/c/3")] == [True, True, False]
