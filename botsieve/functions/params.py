@@ -8,34 +8,11 @@ from pyspark.sql import functions as F
 from botsieve.functions.text import has_unicode_escape, unicode_unescape, url_decode
 
 
-def pairs(text: Column, separator: str = "&") -> Column:
-    """Split ``a=1&b=2`` into an array of struct(k, v), cutting at the first '='.
-
-    Pieces without '=' are dropped. Order is kept so "last one wins" lookups
-    can take the final match.
-    """
-    pieces = F.split(text, separator, -1)
-    with_eq = F.filter(pieces, lambda p: F.instr(p, "=") > 0)
-    return F.transform(
-        with_eq,
-        lambda p: F.struct(
-            F.substring_index(p, "=", 1).alias("k"),
-            F.substring(p, F.instr(p, "=") + 1, F.length(p)).alias("v"),
-        ),
-    )
-
-
-def last_value(pair_array: Column, name: Column) -> Column:
-    """Value of the last pair whose key equals ``name`` (case-sensitive), else NULL."""
-    matches = F.filter(pair_array, lambda x: x["k"] == name)
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["v"])
-
-
 def query_string(request: Column) -> Column:
     """The text after the first '?' of a URL or request line, minus ' HTTP/x'."""
     after = F.when(F.instr(request, "?") > 0,
                    F.substring(request, F.instr(request, "?") + 1, F.length(request)))
-    return F.regexp_replace(after, " HTTP/[0-9.]+$", "")
+    return F.regexp_replace(after, r" HTTP/[0-9.]+\z", "")
 
 
 def decode_cookie_value(value: Column) -> Column:
@@ -65,14 +42,18 @@ def cookie_entries(header: Column) -> Column:
 
 
 def keep_last_per_key(entries: Column) -> Column:
-    """Drop every entry whose key appears again later in the array."""
-    return F.filter(
-        entries,
-        lambda x, i: ~F.exists(
-            F.filter(entries, lambda y, j: j > i),
-            lambda y: y["k"] == x["k"],
-        ),
-    )
+    """Drop every entry (k, v) whose key appears again later in the array.
+
+    Entries are sorted by key and back, so that long bodies take no comparison of all pairs.
+    """
+    def last_ones(placed: Column) -> Column:
+        return F.filter(placed, lambda x, n: F.coalesce(F.get(placed, n + 1)["k"] != x["k"], F.lit(True)))
+
+    by_key = F.array_sort(F.transform(entries, lambda x, i: F.struct(x["k"].alias("k"), i.alias("i"), x["v"].alias("v"))))
+    # An array of one element names the sorted entries, so that they are sorted once.
+    kept = F.get(F.transform(F.array(by_key), last_ones), F.lit(0))
+    in_order = F.array_sort(F.transform(kept, lambda x: F.struct(x["i"].alias("i"), x["k"].alias("k"), x["v"].alias("v"))))
+    return F.transform(in_order, lambda x: F.struct(x["k"].alias("k"), x["v"].alias("v")))
 
 
 def cookie_map(header: Column) -> Column:

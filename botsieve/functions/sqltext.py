@@ -47,12 +47,6 @@ def url_decode(x: str) -> str:
     return f"(CASE WHEN {bad} THEN CAST(NULL AS STRING) ELSE {d} END)"
 
 
-def last_value(pairs: str, name: str) -> str:
-    """Value of the last struct(k, v) of ``pairs`` whose key is ``name``."""
-    matches = f"filter({pairs}, x -> x.k = {lit(name)})"
-    return f"(CASE WHEN size({matches}) > 0 THEN element_at({matches}, -1).v END)"
-
-
 def last_param(text: str, name: str) -> str:
     """Value of the last ``name=value`` piece of an '&'-separated text, else NULL.
 

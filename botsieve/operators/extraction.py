@@ -14,12 +14,14 @@ plain accesses into the parsed value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions import paths
 from botsieve.functions import sqltext as sql
-from botsieve.functions.params import last_value, pairs, query_string
+from botsieve.functions.params import query_string
 from botsieve.functions.text import full_match, md5_upper, url_decode
 from botsieve.operators.classify import BEHAVIOR_CODES, travel_code
 from botsieve.operators.payload_schema import BOOKING_PAYLOAD, SEARCH_PAYLOAD
@@ -86,6 +88,11 @@ def strip_brackets(text: Column) -> Column:
                   F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text)
 
 
+def add_in_steps(df: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
+    """Add columns step by step; each step may read what the steps before it added."""
+    return reduce(DataFrame.withColumns, steps, df)
+
+
 class Extractor:
     """Extraction rules of one snapshot, compiled against a parsed-lines DataFrame.
 
@@ -141,17 +148,6 @@ class Extractor:
                 branches.append((r.id, value))
         return sql.case_by("rule_id", branches, default)
 
-    def _by_rule(self, rules, build) -> Column:
-        """CASE rule_id WHEN id THEN build(rule) ... END."""
-        chain = None
-        for r in rules:
-            value = build(r)
-            if value is None:
-                continue
-            cond = F.col("rule_id") == F.lit(r.id)
-            chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-        return chain
-
     # --- search ------------------------------------------------------------------------------
 
     def search_format(self, r: ExtractionRule) -> str:
@@ -172,22 +168,25 @@ class Extractor:
         return _first_of(branches)
 
     def with_search_inputs(self, df: DataFrame) -> DataFrame:
-        """Add rule_id, format and the parsed body each format needs (one parse per row)."""
-        df = df.withColumn("rule_id", F.when(F.col("behavior_type") == "Query", self.rule_id()))
-        df = df.withColumn("format", F.expr(self._case_rule(self.search_rules, self.search_format,
-                                                            "CAST(NULL AS STRING)")))
+        """Add the columns of ``search_inputs``."""
+        return add_in_steps(df, self.search_inputs())
+
+    def search_inputs(self) -> list[dict[str, Column]]:
+        """Steps that add rule_id, format and the parsed body each format needs (one parse per row)."""
         fmt = F.col("format")
-        df = df.withColumn("qs", F.when(fmt == QUERY_STRING, query_string(F.col("request"))))
         form_json = F.expr(self._case_rule(
             [r for r in self.search_rules if r.form_data_field is not None],
             lambda r: sql.url_decode(sql.last_param("request_body", r.form_data_field))))
         json_text = F.when(fmt == FORM_JSON, form_json).when(
             fmt == JSON_BODY, restore_quotes(F.col("request_body")))
-        df = df.withColumn("json_doc", paths.parse_json_object(json_text, self.search_json_schema))
         xml_doc = paths.xml_document(F.col("request_body"), "<page>", "first")
-        df = df.withColumn("xml_doc", F.when(fmt == XML_BODY, paths.parse_xml_document(
-            xml_doc, self.search_xml_schema)))
-        return df
+        return [
+            {"rule_id": F.when(F.col("behavior_type") == "Query", self.rule_id())},
+            {"format": F.expr(self._case_rule(self.search_rules, self.search_format, "CAST(NULL AS STRING)"))},
+            {"qs": F.when(fmt == QUERY_STRING, query_string(F.col("request"))),
+             "json_doc": paths.parse_json_object(json_text, self.search_json_schema),
+             "xml_doc": F.when(fmt == XML_BODY, paths.parse_xml_document(xml_doc, self.search_xml_schema))},
+        ]
 
     def _search_leaf(self, r: ExtractionRule, fmt: str, name: str) -> str:
         """SQL text of one search field as rule ``r`` reads it with format ``fmt``."""
@@ -226,9 +225,6 @@ class Extractor:
         return F.expr(self._case_rule(rules, lambda r: self._search_leaf(r, fmt, name),
                                       "CAST(NULL AS STRING)"))
 
-    def format_fields(self, fmt: str) -> list[Column]:
-        return [self.format_field(fmt, n).alias(n) for n in SEARCH_FIELDS]
-
     def search_ok(self) -> Column:
         fmt = F.col("format")
         return (F.when(fmt.isin(QUERY_STRING, FORM_BODY), F.lit(True))
@@ -277,21 +273,24 @@ class Extractor:
         return _first_of(branches)
 
     def with_booking_inputs(self, df: DataFrame) -> DataFrame:
-        df = df.withColumn("rule_id", F.when(F.col("behavior_type") == "Book", self.rule_id()))
-        df = df.withColumn("format", F.expr(self._case_rule(self.booking_rules, self.booking_format,
-                                                            "CAST(NULL AS STRING)")))
+        """Add the columns of ``booking_inputs``."""
+        return add_in_steps(df, self.booking_inputs())
+
+    def booking_inputs(self) -> list[dict[str, Column]]:
+        """Steps that add rule_id, format and the parsed JSON or XML body."""
         fmt = F.col("format")
         form_text = F.expr(self._case_rule(
             [r for r in self.booking_rules if r.form_data_field is not None],
             lambda r: sql.url_decode(sql.last_param("request_body", r.form_data_field))))
         json_text = F.when(fmt == JSON_BODY, F.col("request_body")).when(
             fmt == FORM_JSON, strip_brackets(form_text))
-        df = df.withColumn("json_doc", paths.parse_json_object(restore_quotes(json_text),
-                                                               self.booking_json_schema))
         xml_doc = paths.xml_document(F.col("request_body"), "<page>", "first")
-        df = df.withColumn("xml_doc", F.when(fmt == XML_BODY, paths.parse_xml_document(
-            xml_doc, self.booking_xml_schema)))
-        return df
+        return [
+            {"rule_id": F.when(F.col("behavior_type") == "Book", self.rule_id())},
+            {"format": F.expr(self._case_rule(self.booking_rules, self.booking_format, "CAST(NULL AS STRING)"))},
+            {"json_doc": paths.parse_json_object(restore_quotes(json_text), self.booking_json_schema),
+             "xml_doc": F.when(fmt == XML_BODY, paths.parse_xml_document(xml_doc, self.booking_xml_schema))},
+        ]
 
     def _booking_xml_leaf(self, r: ExtractionRule, column: str) -> str:
         def texts(key):

@@ -2,16 +2,16 @@
 
 Batches are fixed bins of arrival time (3 s by default), the same grouping a
 stream with a 3 s trigger produces. Counts per server are plain aggregates
-with map-side combining; the last reported connection count is a struct max,
-so no batch is ever sorted.
+with map-side combining, and no batch is ever sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.text import parse_event_time
+from botsieve.operators.parse import ACCESS_FIELDS, field
 
 BATCH_SECONDS = 3
 RETENTION_SECONDS = 86_400
@@ -23,25 +23,34 @@ def batch_end(arrived_at: Column, seconds: int = BATCH_SECONDS) -> Column:
     return F.timestamp_micros(F.floor(micros / step) * step + step)
 
 
-def server_metrics(parsed: DataFrame) -> DataFrame:
-    """Per (batch_end, server_addr): requests and last active connection count.
+def server_metrics(parsed: DataFrame, *keys: str) -> DataFrame:
+    """Requests and last active connection count for each combination of ``keys``.
 
-    ``parsed`` are accepted lines with batch_end, server_addr, time_iso8601 and
-    connection_active. The last count is that of the greatest (event_time,
-    count); lines without an event time rank below all others.
+    ``parsed`` are accepted lines with time_iso8601 and connection_active. The
+    last count is that of the greatest (event time, count); lines without an
+    event time rank below all others. Both are packed into one number, since
+    Spark sorts all rows to find the greatest struct.
     """
-    t = parse_event_time(F.col("time_iso8601"))
-    return (parsed.select("batch_end", "server_addr", "connection_active",
-                          t.isNotNull().alias("has_time"), t.alias("event_time"))
-            .groupBy("batch_end", "server_addr")
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.max(F.struct("has_time", "event_time", "connection_active")).alias("last"))
-            .select("batch_end", "server_addr", "requests",
-                    F.col("last.connection_active").alias("active_connections")))
-
-
-def batch_sizes(split: DataFrame) -> DataFrame:
-    return split.groupBy("batch_end").agg(F.count(F.lit(1)).alias("source_count"))
+    keys = keys or ("batch_end", "server_addr")
+    micros = F.coalesce(F.unix_micros(parse_event_time(F.col("time_iso8601"))), F.lit(-(2**62)))
+    count = F.col("connection_active").cast("long") + 2**31
+    packed = micros.cast("decimal(20,0)") * F.lit(2**32).cast("decimal(10,0)") + count.cast("decimal(10,0)")
+    last = F.pmod(F.col("last"), F.lit(2**32).cast("decimal(10,0)")).cast("long") - 2**31
+    return (parsed.groupBy(*keys).agg(F.count("*").alias("requests"), F.max(packed).alias("last"))
+            .select(*keys, "requests", last.cast("int").alias("active_connections")))
+
+
+def batch_traffic(split: DataFrame) -> DataFrame:
+    """``server_metrics`` with source_count, all lines of the batch, from one pass over the split lines.
+
+    Lines that do not parse count in source_count only.
+    """
+    accepted = F.col("reason").isNull()
+    named = {n: F.when(accepted, field(F.col("value"), ACCESS_FIELDS.index(n))) for n in ("server_addr", "time_iso8601")}
+    lines = split.select("batch_end", "connection_active", accepted.alias("accepted"), *[c.alias(n) for n, c in named.items()])
+    metrics = server_metrics(lines, "batch_end", "accepted", "server_addr")
+    return (metrics.withColumn("source_count", F.sum("requests").over(Window.partitionBy("batch_end")))
+            .where("accepted").drop("accepted"))
 
 
 def snapshot_json(metrics: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:

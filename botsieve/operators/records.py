@@ -105,7 +105,7 @@ def _as_json(payload: Column) -> Column:
     return F.coalesce(F.replace(F.to_json(payload), F.lit("#CS"), F.lit("\\u0023CS")), F.lit(NULL_TEXT))
 
 
-def payload_struct(df: DataFrame, prefix: str, schema: T.StructType) -> Column:
+def payload_struct(prefix: str, schema: T.StructType) -> Column:
     """Re-nest flattened payload columns; NULL when every field is NULL."""
     cols = [F.col(f"{prefix}{f.name}").alias(f.name) for f in schema.fields]
     all_null = None
@@ -115,14 +115,14 @@ def payload_struct(df: DataFrame, prefix: str, schema: T.StructType) -> Column:
     return F.when(~all_null, F.struct(*cols))
 
 
-def export_processed_lines(records: DataFrame) -> DataFrame:
-    """Records to 19-field lines; NULL or empty fields are written as NULL.
+def transport_line() -> Column:
+    """A record's 19-field line; NULL or empty fields are written as NULL.
 
     ``concat_ws`` skips NULL arguments, so every field is made non-NULL first
     and the field count stays 19.
     """
-    query = payload_struct(records, "query_", SEARCH_PAYLOAD)
-    book = payload_struct(records, "book_", BOOKING_PAYLOAD)
+    query = payload_struct("query_", SEARCH_PAYLOAD)
+    book = payload_struct("book_", BOOKING_PAYLOAD)
     parts = [
         F.lit(NULL_TEXT),
         _as_text(F.col("request_method")),
@@ -144,4 +144,20 @@ def export_processed_lines(records: DataFrame) -> DataFrame:
         _as_json(book),
         _as_text(F.col("http_referrer")),
     ]
-    return records.select("line_id", F.concat_ws(SEPARATOR, *parts).alias("line"))
+    return F.concat_ws(SEPARATOR, *parts)
+
+
+def export_processed_lines(records: DataFrame) -> DataFrame:
+    """Records to 19-field lines."""
+    return records.select("line_id", transport_line().alias("line"))
+
+
+def route_lines(records: DataFrame, line: Column | None = None) -> DataFrame:
+    """Lines of search records under topic 'search' and of bookings under 'booking'; others go nowhere.
+
+    ``line`` is a ``transport_line`` made before, if there is one.
+    """
+    behavior = F.col("behavior_type")
+    topic = F.when(behavior == "Query", "search").otherwise("booking")
+    return records.where(behavior.isin("Query", "Book")).select(
+        "line_id", topic.alias("topic"), (transport_line() if line is None else line).alias("line"))

@@ -37,10 +37,7 @@ def last_active_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (batch, server): requests, last active connections and the batch's line count."""
-    split = _split(spark, tables_dir)
-    metrics = mon.server_metrics(parse.accepted_lines(split, keep=("line_id", "batch_end")))
-    return metrics.join(mon.batch_sizes(split), "batch_end").select(
-        "batch_end", "server_addr", "requests", "active_connections", "source_count")
+    return mon.batch_traffic(_split(spark, tables_dir))
 
 
 def monitoring_expiry(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -75,9 +75,6 @@ def run_batch(spark: SparkSession, tables_dir: str, output_root: str) -> BatchOu
     with stages_removed(spark):
         _run(spark, tables_dir, out).write.mode("overwrite").parquet(out.path("offenders"))
         monitoring.traffic_monitoring(spark, tables_dir).write.mode("overwrite").parquet(out.path("server_metrics"))
-    routed = spark.read.parquet(out.path("processed")).where(F.col("behavior_type").isin("Query", "Book"))
-    (rec.export_processed_lines(routed)
-     .join(routed.select("line_id", F.when(F.col("behavior_type") == "Query", "search")
-                         .otherwise("booking").alias("topic")), "line_id")
-     .write.mode("overwrite").partitionBy("topic").parquet(out.path("lines")))
+    rec.route_lines(spark.read.parquet(out.path("processed"))).write.mode("overwrite").partitionBy("topic").parquet(
+        out.path("lines"))
     return out

@@ -21,9 +21,8 @@ from botsieve.operators import parse
 from botsieve.operators import records as rec
 from botsieve.operators.extraction import (FORM_BODY, FORM_JSON, JSON_BODY, QUERY_STRING,
                                            SEARCH_FIELDS, XML_BODY, Extractor)
-from botsieve.operators.preprocess import (CookieNames, Preprocess, RECORD_COLUMNS, itinerary,
-                                           with_booking_payload, with_cookies, with_labels,
-                                           with_search_payload)
+from botsieve.operators.preprocess import (CookieNames, Preprocess, RECORD_COLUMNS, RecordColumns,
+                                           with_cookies, with_labels)
 from botsieve.sources import rules as rules_mod
 from botsieve.sources import tables
 
@@ -34,7 +33,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan(spark: SparkSession, tables_dir: str) -> Preprocess:
     return Preprocess(tables.access_lines(spark, tables_dir),
-                      rules_mod.load_preprocess_rules(spark, tables_dir),
+                      RecordColumns(rules_mod.load_preprocess_rules(spark, tables_dir)),
                       rules_mod.address_list(spark, tables_dir))
 
 
@@ -274,9 +273,4 @@ def export_processed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_processed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search records to topic 'search', bookings to 'booking'; Other goes nowhere."""
-    records = plan(spark, tables_dir).records().where(F.col("behavior_type").isin("Query", "Book"))
-    lines = rec.export_processed_lines(records.withColumn(
-        "topic", F.when(F.col("behavior_type") == "Query", "search").otherwise("booking")))
-    topics = records.select("line_id", F.when(F.col("behavior_type") == "Query", "search")
-                            .otherwise("booking").alias("topic"))
-    return topics.join(lines, "line_id").select("line_id", "topic", "line")
+    return rec.route_lines(plan(spark, tables_dir).records())

@@ -14,17 +14,16 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators import monitoring as mon
-from botsieve.operators import parse
 from botsieve.operators import records as rec
 from botsieve.operators.preprocess import Preprocess
 from botsieve.operators.rule_checks import LastGoodRules
 from botsieve.sources import rules as rules_mod
-from botsieve.streaming.runner import write_batch
+from botsieve.streaming.runner import run_together, write_batch
 
 DEFAULT_TRIGGER = "3 seconds"
 
@@ -65,51 +64,56 @@ def _throughput(spark: SparkSession, batch_id: int, source_count: int, cost_ms:
     )
 
 
+def _server_snapshot(servers: DataFrame) -> DataFrame:
+    """One JSON object with the connection count and the requests of every server, and when it expires."""
+    def by_server(column: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("server_addr", column)))
+
+    return servers.agg(by_server("active_connections").alias("activeNumMap"), by_server("requests").alias("serversCountMap")).select(
+        F.to_json(F.struct("activeNumMap", "serversCountMap")).alias("snapshot"),
+        (F.current_timestamp() + F.make_interval(secs=F.lit(mon.RETENTION_SECONDS))).alias("expires_at"))
+
+
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_dir: str,
                   out: PreprocessOutputs, rules: LastGoodRules | None = None) -> None:
     """Everything one micro-batch writes. Faulty rule rows are reported, and the last good rules used."""
     started = time.monotonic()
+    rules = rules or LastGoodRules()
+    snapshot = rules.load(spark, tables_dir)
     lines = lines.persist()
     try:
-        rules = rules or LastGoodRules()
-        snapshot = rules.load(spark, tables_dir)
-        if rules.faults:
-            write_batch(spark.createDataFrame(rules.faults, "rule_table string, rule_id long, reason string"),
-                        out.path("faulty_rules"), batch_id)
-        plan = Preprocess(lines, snapshot, rules_mod.address_list(spark, tables_dir))
-        write_batch(plan.rejects, out.path("rejects"), batch_id)
-        # Requests per server are counted before static requests are dropped.
-        accepted = parse.accepted_lines(plan.split, keep=("line_id",))
-        servers = mon.server_metrics(accepted.withColumn("batch_end", F.lit(None).cast("timestamp"))) \
-            .drop("batch_end")
-        records = plan.records()
-        write_batch(records, out.path("processed"), batch_id)
-        processed = spark.read.parquet(f"{out.path('processed')}/batch_id={int(batch_id)}")
-        routed = processed.where(F.col("behavior_type").isin("Query", "Book"))
-        topics = routed.select("line_id", F.when(F.col("behavior_type") == "Query", "search")
-                               .otherwise("booking").alias("topic"))
-        write_batch(rec.export_processed_lines(routed).join(topics, "line_id"),
-                    out.path("routed_lines"), batch_id)
-        if out.kafka is not None:
-            from botsieve.streaming.sinks import publish_routed_lines
-            publish_routed_lines(spark.read.parquet(f"{out.path('routed_lines')}/batch_id={int(batch_id)}"),
-                                 out.kafka)
-        servers = servers.persist()
         source_count = lines.count()
-        if source_count:
-            snapshot_row = servers.agg(
-                F.map_from_entries(F.collect_list(F.struct("server_addr", "active_connections"))).alias("activeNumMap"),
-                F.map_from_entries(F.collect_list(F.struct("server_addr", "requests"))).alias("serversCountMap"),
-            ).select(F.to_json(F.struct("activeNumMap", "serversCountMap")).alias("snapshot"),
-                     (F.current_timestamp() + F.make_interval(secs=F.lit(mon.RETENTION_SECONDS))).alias("expires_at"))
-            write_batch(snapshot_row, out.path("server_snapshots"), batch_id)
+        plan = Preprocess(lines, rules.columns, rules_mod.address_list(spark, tables_dir))
+        # Requests per server are counted before static requests are dropped.
+        servers = mon.server_metrics(plan.parsed, "server_addr").persist()
+
+        def write_records() -> None:
+            records = plan.records()
+            write_batch(records, out.path("processed"), batch_id)
+            processed = spark.read.schema(records.schema).parquet(f"{out.path('processed')}/batch_id={int(batch_id)}")
+            write_batch(rec.route_lines(processed, rules.columns.transport_line), out.path("routed_lines"), batch_id)
+            if out.kafka is not None:
+                from botsieve.streaming.sinks import publish_routed_lines
+                publish_routed_lines(spark.read.parquet(f"{out.path('routed_lines')}/batch_id={int(batch_id)}"),
+                                     out.kafka)
+
+        def write_rejects() -> None:
+            write_batch(plan.rejects, out.path("rejects"), batch_id)
+            if rules.faults:
+                write_batch(spark.createDataFrame(rules.faults, "rule_table string, rule_id long, reason string"),
+                            out.path("faulty_rules"), batch_id)
+
+        def write_traffic() -> None:
+            if source_count:
+                write_batch(_server_snapshot(servers), out.path("server_snapshots"), batch_id)
+
+        run_together(write_records, write_rejects, write_traffic)
         cost_ms = int((time.monotonic() - started) * 1000)
-        metrics = _throughput(spark, batch_id, source_count, cost_ms, servers).persist()
-        write_batch(metrics, out.path("throughput_history"), batch_id)
-        metrics.write.mode("overwrite").parquet(out.path("throughput_latest"))
-        spark.createDataFrame([(int(batch_id), snapshot.version)], "stream_batch_id long, rule_version string") \
-            .write.mode("overwrite").parquet(f"{out.path('rule_versions')}/batch_id={int(batch_id)}")
-        metrics.unpersist()
+        metrics = _throughput(spark, batch_id, source_count, cost_ms, servers)
+        version = spark.createDataFrame([(int(batch_id), snapshot.version)], "stream_batch_id long, rule_version string")
+        run_together(lambda: write_batch(metrics, out.path("throughput_history"), batch_id),
+                     lambda: metrics.write.mode("overwrite").parquet(out.path("throughput_latest")),
+                     lambda: write_batch(version, out.path("rule_versions"), batch_id))
         servers.unpersist()
     finally:
         lines.unpersist()
