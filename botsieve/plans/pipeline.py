@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators import records as rec
+from botsieve.operators.monitoring import snapshot_json
 from botsieve.operators.preprocess import RECORD_COLUMNS
 from botsieve.plans import detect, monitoring
 from botsieve.plans import preprocess as pre
@@ -68,13 +69,15 @@ def run_batch(spark: SparkSession, tables_dir: str, output_root: str) -> BatchOu
     """Run the whole batch job and write every output as Parquet.
 
     Writes processed records, rejects, search and booking lines in transport
-    format, traffic per server, offenders, and blacklist entries: the live
+    format, traffic per server, its expiring snapshots, offenders, and blacklist entries: the live
     store and its hourly backups. Intermediate stages are deleted at the end.
     """
     out = BatchOutputs(output_root)
     with stages_removed(spark):
         _run(spark, tables_dir, out).write.mode("overwrite").parquet(out.path("offenders"))
         monitoring.traffic_monitoring(spark, tables_dir).write.mode("overwrite").parquet(out.path("server_metrics"))
+    snapshots = snapshot_json(spark.read.parquet(out.path("server_metrics")))
+    snapshots.write.mode("overwrite").parquet(out.path("server_snapshots"))
     rec.route_lines(spark.read.parquet(out.path("processed"))).write.mode("overwrite").partitionBy("topic").parquet(
         out.path("lines"))
     return out

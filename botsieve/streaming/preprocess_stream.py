@@ -107,11 +107,12 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
             if source_count:
                 write_batch(_server_snapshot(servers), out.path("server_snapshots"), batch_id)
 
-        run_together(write_records, write_rejects, write_traffic)
+        run_together(spark, write_records, write_rejects, write_traffic)
         cost_ms = int((time.monotonic() - started) * 1000)
         metrics = _throughput(spark, batch_id, source_count, cost_ms, servers)
         version = spark.createDataFrame([(int(batch_id), snapshot.version)], "stream_batch_id long, rule_version string")
-        run_together(lambda: write_batch(metrics, out.path("throughput_history"), batch_id),
+        run_together(spark,
+                     lambda: write_batch(metrics, out.path("throughput_history"), batch_id),
                      lambda: metrics.write.mode("overwrite").parquet(out.path("throughput_latest")),
                      lambda: write_batch(version, out.path("rule_versions"), batch_id))
         servers.unpersist()
