@@ -1,82 +1,84 @@
 """Remove passages that documents share, with Spark's own functions only.
 
-Each text is cut into chunks of whole lines. Where to cut depends on a rolling hash over the
-hashes of neighbouring lines, so lines inserted elsewhere do not shift the chunks of a shared
-passage. A line that is a passage of its own always forms a chunk. Of chunks with equal bytes
-the first occurrence stays.
+A passage is a run of whole lines with at least PASSAGE_WORDS words. Every line starts one shortest
+such run and ends another. A longer run that occurs twice is covered by shortest runs that occur
+twice, so comparing these finds all of it, wherever it stands and however long its lines are. Of
+runs with equal bytes the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.session import materialize
 from botsieve.sources.tables import read_table
 
-#: Words that a chunk needs to be removed; shorter repeated lines are left alone.
+#: Words that a run of lines needs to be removed; shorter repeated runs are left alone.
 PASSAGE_WORDS = 50
-#: Lines in a chunk of short lines, on average.
-MEAN_LINES = 4
 
 
-def _words(text: Column) -> Column:
-    """Words of a text, counted as its single spaces and line breaks plus one."""
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+def _words(line: Column) -> Column:
+    """Words of a line, counted as its spaces plus one; a blank line has none."""
+    return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.translate(line, " ", "")) + 1)
 
 
-def cut_chunks(text: Column, passage_words: int = PASSAGE_WORDS, mean_lines: int = MEAN_LINES) -> Column:
-    """Array of the chunks of a text; joined by line breaks they give the text again."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        line.alias("text"), F.xxhash64(line).alias("hash"), (_words(line) >= passage_words).alias("long")))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def starts(listed: Column) -> Column:
-        def cuts(i: Column) -> Column:
-            here, last = F.get(listed, i), F.get(listed, i - 1)
-            rolled = F.xxhash64(last["hash"], here["hash"])
-            return (i == 0) | here["long"] | last["long"] | (F.pmod(rolled, F.lit(mean_lines)) == 0)
-        return F.filter(F.sequence(F.lit(0), F.size(listed) - 1), cuts)
 
-    def join(listed: Column, begins: Column) -> Column:
-        return F.transform(begins, lambda begin, k: F.array_join(F.transform(F.slice(
-            listed, begin + 1, F.coalesce(F.get(begins, k + 1), F.size(listed)) - begin), lambda x: x["text"]), "\n"))
+def shortest_passages(text: Column, passage_words: int = PASSAGE_WORDS) -> Column:
+    """Array of (first, last, digest): the shortest passages of a text that start or end at each line that is not blank.
 
-    # Arrays of one element name what is used more than once, so that it is computed once.
-    named = F.transform(F.array(lines), lambda listed: F.struct(listed.alias("lines"), starts(listed).alias("begins")))
-    return F.get(F.transform(named, lambda x: join(x["lines"], x["begins"])), F.lit(0))
+    The digest is the first half of a SHA-256 over those of the lines.
+    """
+    def bounds(line_of: Column) -> Column:
+        # line_of has the line of each word. Words begin lines where it changes; its end counts as a change.
+        begins = F.filter(F.sequence(F.lit(0), F.size(line_of)), lambda w: ~F.get(line_of, w).eqNullSafe(F.get(line_of, w - 1)))
+        pair = lambda first, last: F.get(line_of, first).cast("long") * 2**32 + F.get(line_of, last)
+        return F.array_distinct(F.array_compact(F.concat(
+            F.transform(begins, lambda w: pair(w, w + (passage_words - 1))),
+            F.transform(begins, lambda w: pair(w - passage_words, w - 1)))))
+
+    def digests(lines: Column) -> Column:
+        # More words than a passage needs would not change where one starts or ends.
+        line_of = F.flatten(F.transform(lines, lambda line, k: F.array_repeat(k, F.least(_words(line), F.lit(passage_words)))))
+        return _once(F.transform(lines, lambda line: F.sha2(line, 256)), lambda hashes: F.transform(
+            _once(line_of, bounds), lambda pair: _once(F.struct(
+                F.shiftright(pair, 32).cast("int").alias("first"), pair.bitwiseAND(2**32 - 1).cast("int").alias("last")),
+                lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), F.substring(F.unhex(F.sha2(F.array_join(
+                    F.slice(hashes, p["first"] + 1, p["last"] - p["first"] + 1), ""), 256)), 1, 16).alias("digest")))))
+
+    return _once(F.split(text, "\n"), digests)
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """doc_id and position of each chunk that has the same bytes as an earlier one, by doc_id, then position.
+    """doc_id, first and last line of each shortest passage that occurs earlier too, by doc_id, then line.
 
-    Chunks are counted by hash first, so only those that repeat travel with their text.
+    A passage that overlaps its own first occurrence, as in a line repeated many times, is no second one.
     """
-    chunks = docs.select("doc_id", F.posexplode(cut_chunks(F.col("text"), passage_words)).alias("position", "chunk"))
-    chunks = chunks.filter(_words(F.col("chunk")) >= passage_words)
-    places = materialize(chunks.select("doc_id", "position", F.xxhash64("chunk").alias("hash")))
-    repeated = places.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "position")).alias("first")).filter("n > 1")
-    suspects = places.join(repeated, "hash").select("doc_id", F.struct("position", "hash", "first").alias("place"))
-    wanted = suspects.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    texts = docs.join(wanted, "doc_id").select("doc_id", "places", cut_chunks(F.col("text"), passage_words).alias("chunks"))
-    texts = materialize(texts.select("doc_id", F.explode("places").alias("place"), "chunks").select(
-        "doc_id", "place.*", F.get("chunks", F.col("place.position")).alias("chunk")))
-    is_first = F.struct("doc_id", "position") == F.col("first")
-    firsts = texts.filter(is_first).select("hash", F.col("chunk").alias("first_chunk"))
-    return texts.filter(~is_first).join(firsts, "hash").filter(F.col("chunk") == F.col("first_chunk")).select("doc_id", "position")
+    places = materialize(docs.select("doc_id", F.inline(shortest_passages(F.col("text"), passage_words))))
+    repeated = places.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("origin")).filter("n > 1")
+    return places.join(repeated, "digest").filter("doc_id <> origin.doc_id or first > origin.last").select("doc_id", "first", "last")
 
 
 def remove_shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Documents without passages that an earlier document, or the same one, has already; adds n_removed.
+    """Documents without passages that an earlier document, or the same one, has already; adds n_removed, in lines.
 
     Every row stays, even if its whole text is a repeated passage and becomes empty. Null and
     empty texts and rows without a doc_id pass unchanged. Rows should not repeat a doc_id: such
-    rows lose the chunks at the same positions.
+    rows lose the lines at the same positions.
     """
     docs = docs.drop("n_removed")
     removals = shared_passages(docs.filter("doc_id is not null and text is not null"), passage_words)
-    removals = removals.groupBy("doc_id").agg(F.collect_set("position").alias("_removed"))
-    marked = docs.join(removals, "doc_id", "left")
-    left = F.filter(cut_chunks(F.col("text"), passage_words), lambda chunk, k: ~F.array_contains("_removed", k))
+    removals = removals.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_removed"))
+    removed = F.array_distinct(F.flatten(F.transform("_removed", lambda p: F.sequence(p["first"], p["last"]))))
+    marked = docs.join(removals.select("doc_id", removed.alias("_removed")), "doc_id", "left")
+    left = _once(F.split("text", "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"), lambda k: F.get(lines, k)))
     return marked.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))) \
         .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_removed").select(*docs.columns, "n_removed")
 
