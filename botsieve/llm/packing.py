@@ -61,49 +61,46 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, ke
     return map_texts(docs, f"pieces array<struct<{fields}>>", compute).select("doc_id", F.inline("pieces"))
 
 
-def _fillings(counts: np.ndarray, largest: int, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill the room beside the largest piece, least waste first.
+def _fillings(counts: np.ndarray, largest: int, room: int) -> list[dict[int, int]]:
+    """Undominated ways to fill the room beside the largest piece, least waste first, as pieces of each length.
 
-    Each way starts with another length and goes on with the longest that still fits. A single
-    piece that fills the room exactly dominates all others.
+    Each way starts with another length and goes on with the longest that still fits, until no
+    piece that is left does. A single piece that fills the room exactly dominates all others.
     """
     if room <= 0:
-        return [()]
-    if counts[room] > (room == largest):
-        return [(room,)]
-    lengths = np.arange(len(counts))
-    fit = np.maximum.accumulate(np.where(counts > 0, lengths, 0))
-    first = np.flatnonzero(counts[: room + 1] > 0)[::-1]
+        return [{}]
+    have = counts.copy()
+    have[largest] -= 1
+    if have[room] > 0:
+        return [{room: 1}]
+    first = np.flatnonzero(have[: room + 1] > 0)[::-1]
     if not len(first):
-        return [()]
-    chosen, left = [first], room - first
-    while (nxt := fit[left]).any() and len(chosen) < 12:
+        return [{}]
+    fit = np.maximum.accumulate(np.where(have > 0, np.arange(len(have)), 0))
+    chosen, times, left, longest = [first], [np.ones_like(first)], room - first, np.full_like(first, room)
+    while (nxt := fit[np.minimum(left, longest)]).any():
+        n = np.minimum(left // np.maximum(nxt, 1), have[nxt] - (nxt == first))
         chosen.append(nxt)
-        left = left - nxt
-    table = np.stack(chosen)
-    out: list[tuple[int, ...]] = []
+        times.append(n)
+        left, longest = left - n * nxt, np.maximum(nxt - 1, 0)
+    lengths, numbers = np.stack(chosen), np.stack(times)
+    out: list[dict[int, int]] = []
     seen_waste = set()
-    for k in np.lexsort((np.count_nonzero(table, axis=0), left)).tolist():
-        way = tuple(int(x) for x in table[:, k] if x)
-        if int(left[k]) not in seen_waste or not out:
-            if all(counts[x] >= n for x, n in Counter([*way, largest]).items()):
-                out.append(way)
-                seen_waste.add(int(left[k]))
+    for k in np.lexsort((numbers.sum(axis=0), left)).tolist():
+        if int(left[k]) not in seen_waste:
+            way: dict[int, int] = Counter()
+            for length, n in zip(lengths[:, k].tolist(), numbers[:, k].tolist()):
+                if n:
+                    way[length] += n
+            out.append(way)
+            seen_waste.add(int(left[k]))
         if len(out) == BRANCHES:
-            return out
-    if not out:  # the pieces run low: take the longest that are really there
-        have, way = counts.copy(), []
-        have[largest] -= 1
-        while room > 0 and len(there := np.flatnonzero(have[: room + 1] > 0)):
-            way.append(int(there[-1]))
-            have[there[-1]] -= 1
-            room -= way[-1]
-        out.append(tuple(way))
+            break
     return out
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, tuple[int, ...]]]:
-    """How often to use which combination of lengths, so that few sequences are needed.
+def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
+    """How often to use which combination (pieces of each length), so that few sequences are needed.
 
     Bin completion: take the largest remaining length, branch over the undominated fillings
     around it, apply each as often as the pieces allow, and give up a branch whose sequences so
@@ -129,15 +126,16 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
             continue
         largest = int(there[-1])
         for way in reversed(_fillings(counts, largest, capacity - largest)):
-            lengths = (largest, *way)
-            times = int(min(counts[x] // n for x, n in Counter(lengths).items()))
+            pieces = Counter({largest: 1}) + Counter(way)
+            times = min(int(counts[x]) // n for x, n in pieces.items())
             rest = counts.copy()
-            np.subtract.at(rest, list(lengths), times)
-            stack.append((rest, used + times, (trail, times, lengths)))
+            for x, n in pieces.items():
+                rest[x] -= times * n
+            stack.append((rest, used + times, (trail, times, pieces)))
     out = []
     while plan is not None:
-        plan, times, lengths = plan
-        out.append((times, lengths))
+        plan, times, pieces = plan
+        out.append((times, pieces))
     return out[::-1]
 
 
@@ -154,7 +152,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sequence, plan = 0, []
     for times, lengths in plan_sequences(total, capacity):
         offset = 0
-        for length, n in Counter(lengths).items():
+        for length, n in lengths.items():
             plan.append((length, begins[length], n, sequence, offset))
             begins[length] += times * n
             offset += n * length
