@@ -45,8 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what is left into training sequences: one row for each piece of a document."""
-    return pack_documents(docs, default_vocabulary())
+    """Pack what is left into training sequences: one row for each piece of a document, with its token ids."""
+    return pack_documents(docs, default_vocabulary(), keep_ids=True)
 
 
 STAGES = [
