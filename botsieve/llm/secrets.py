@@ -86,11 +86,17 @@ def _ratio(token: Column, ratios: Column) -> Column:
     return total / (F.size(codes) - 1)
 
 
+def _covered(span: Column, others: Column) -> Column:
+    """Whether spans sorted by start cover a span completely, together or alone."""
+    reached = F.aggregate(others, span["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+    return reached >= span["end"]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add base_spans and spans to documents: where the known formats match, and the same with random strings.
 
     Positions are code points, the end is exclusive. Null and empty texts have no spans. A random
-    string that overlaps a known format is not reported again. Spans are sorted by start, then kind.
+    string that known formats cover completely is not reported again. Spans are sorted by start, then kind.
     """
     ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in pair_ratios(docs))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
@@ -98,7 +104,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                               for order, (kind, pattern, group, least) in enumerate(FORMATS)}
                              | {"_tokens": _spans(text, TOKEN, 0, 20, len(FORMATS), RANDOM)})
     found = found.withColumn("base_spans", F.array_sort(F.concat(*(f"_{kind}" for kind, *_ in FORMATS))))
-    added = F.filter("_tokens", lambda t: ~F.exists("base_spans", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+    added = F.filter("_tokens", lambda t: ~_covered(t, F.col("base_spans"))
                      & (_ratio(F.substring(text, t["start"] + 1, t["end"] - t["start"]), ratios) >= LEAST_RATIO))
     found = found.withColumn("_added", F.when(F.size("_tokens") > 0, added).otherwise(F.array().cast(SPAN)))
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", "_added"))).drop(
