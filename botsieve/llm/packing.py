@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Search steps of the branch and bound. When they are used up, the best complete plan so far holds.
 SEARCH_STEPS = 30_000
-#: Alternatives that the search keeps open for a sequence.
+#: Alternatives for a sequence that the search tries before it tries all.
 BRANCHES = 4
 #: Pieces that one task numbers at a time, about.
 PIECES_PER_SLOT = 50_000
@@ -99,39 +100,68 @@ def _fillings(counts: np.ndarray, largest: int, room: int) -> list[dict[int, int
     return out
 
 
+def _every_filling(have: np.ndarray, room: int, longest: int) -> Iterator[dict[int, int]]:
+    """One after another, all ways to fill the room with pieces up to a length until no shorter one fits."""
+    lengths = np.flatnonzero(have[: min(room, longest) + 1] > 0)[::-1].tolist()
+    if not lengths:
+        yield {}
+    for length in lengths:
+        for n in range(min(room // length, int(have[length])), 0, -1):
+            for rest in _every_filling(have, room - n * length, length - 1):
+                yield {length: n, **rest}
+
+
+def _next_sequences(counts: np.ndarray, capacity: int, every: bool) -> Iterator[tuple[int, dict[int, int]]]:
+    """Sequences around the largest piece and how often to use each: as often as the pieces allow, or also once."""
+    largest = int(np.flatnonzero(counts)[-1])
+    have = counts.copy()
+    have[largest] -= 1
+    room = capacity - largest
+    for way in _every_filling(have, room, room) if every else _fillings(counts, largest, room):
+        pieces = Counter({largest: 1}) + Counter(way)
+        times = min(int(counts[x]) // n for x, n in pieces.items())
+        yield times, pieces
+        if every and times > 1:
+            yield 1, pieces
+
+
+def _branches(counts: np.ndarray, used: int, trail: tuple | None, capacity: int, every: bool) -> Iterator[tuple]:
+    """Pieces left, sequences used and the plan so far after each choice of the next sequences."""
+    for times, pieces in _next_sequences(counts, capacity, every):
+        rest = counts.copy()
+        for length, n in pieces.items():
+            rest[length] -= times * n
+        yield rest, used + times, (trail, times, pieces)
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
     """How often to use which combination (pieces of each length), so that few sequences are needed.
 
-    Bin completion: take the largest remaining length, branch over the undominated fillings
-    around it, apply each as often as the pieces allow, and give up a branch whose sequences so
-    far plus the tokens left cannot beat the best complete plan. The first descent always takes
-    the best fit, so there is a complete plan from the start.
+    Bin completion: take the largest remaining length, branch over the fillings around it, and
+    give up a branch whose sequences so far plus the tokens left cannot beat the best complete
+    plan. The first descent always takes the best fit, so there is a complete plan from the start.
+    The search tries a few good fillings first, then every one, so a plan is the best there is
+    unless SEARCH_STEPS are used up.
     """
-    counts = np.zeros(capacity + 1, np.int64)
+    start = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
-        counts[length] = n
+        start[length] = n
     weights = np.arange(capacity + 1)
-    least = -(-int(counts @ weights) // capacity)
-    best, plan = None, None
-    stack, steps = [(counts, 0, None)], 0
-    while stack and (best is None or steps < SEARCH_STEPS and best > least):
-        counts, used, trail = stack.pop()
-        steps += 1
-        there = np.flatnonzero(counts)
-        if not len(there):
-            if best is None or used < best:
-                best, plan = used, trail
-            continue
-        if best is not None and used + -(-int(counts @ weights) // capacity) >= best:
-            continue
-        largest = int(there[-1])
-        for way in reversed(_fillings(counts, largest, capacity - largest)):
-            pieces = Counter({largest: 1}) + Counter(way)
-            times = min(int(counts[x]) // n for x, n in pieces.items())
-            rest = counts.copy()
-            for x, n in pieces.items():
-                rest[x] -= times * n
-            stack.append((rest, used + times, (trail, times, pieces)))
+    least = -(-int(start @ weights) // capacity)
+    best, plan, steps = None, None, 0
+    for every in (False, True):
+        stack = [iter([(start, 0, None)])]
+        while stack and (best is None or steps < SEARCH_STEPS and best > least):
+            if (node := next(stack[-1], None)) is None:
+                stack.pop()
+                continue
+            counts, used, trail = node
+            steps += 1
+            if not counts.any():
+                if best is None or used < best:
+                    best, plan = used, trail
+            elif best is None or used + -(-int(counts @ weights) // capacity) < best:
+                stack.append(_branches(counts, used, trail, capacity, every))
     out = []
     while plan is not None:
         plan, times, pieces = plan
