@@ -107,12 +107,12 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 
 def distinctive_terms(used: DataFrame, groups: DataFrame, top: int) -> DataFrame:
     """The terms whose rate in a source exceeds that in its language most."""
-    columns = ["lang", "source", "term", "uses", "lang_uses"]
-    found = keep_skyband(used.filter("uses > 0").select(columns), top)
+    rated = used.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", "uses", "lang_uses", (_rate("uses", "total") - _rate("lang_uses", "lang_total")).alias("value"))
+    # A term below zero beats no term above it, so those can go first.
+    found = keep_skyband(rated.filter("uses > 0 and value > 0"), top)
     merged = keep_skyband(found.repartition("lang", "source", F.pmod(F.xxhash64("term"), F.lit(MERGE_PARTS))), top)
-    rated = merged.join(groups, ["lang", "source"]).select(
-        "lang", "source", F.col("term").alias("item"), (_rate("uses", "total") - _rate("lang_uses", "lang_total")).alias("value"))
-    return _ranked(rated.filter("value > 0"), "term").filter(F.col("rank") <= top)
+    return _ranked(merged.withColumnRenamed("term", "item"), "term").filter(F.col("rank") <= top)
 
 
 def source_distances(used: DataFrame, groups: DataFrame) -> DataFrame:
