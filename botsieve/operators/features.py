@@ -5,16 +5,22 @@ slide since the epoch (9 s windows sliding by 3 s by default). A record counts
 in every window that covers its event time, and is scored once, in the window
 whose last slide holds it.
 
-The computation is a roll-up over three key levels, each one an aggregation
-with map-side partial aggregation:
-
-1. ``per_second``: (second, address, request) with counts and the sets of
-   agents, routes and sessions. Event times have second precision, so this is
-   the finest grain any feature needs; hammering the same page collapses here
-   before the first shuffle.
-2. ``per_request``: (window_end, address, request), from level 1 expanded to
-   the ``size / slide`` windows of each second.
-3. ``per_address``: (window_end, address) and ``per_block``: (window_end, block).
+The computation is a roll-up, each level an aggregation with map-side partial
+aggregation:
+
+1. ``sightings``: four rows for each record, one for what it adds to each kind
+   of feature: the page, its session, the agent and the route.
+2. ``per_second``: (second, address, kind, request, value) with counts. Event
+   times have second precision, so this is the finest grain any feature needs;
+   hammering the same page collapses here before the first shuffle.
+3. ``per_window``: (window_end, address, kind, request, value), from level 2
+   expanded to the ``size / slide`` windows of each second.
+4. ``per_request``, ``per_address`` and ``per_block``, from level 3.
+
+Distinct agents, routes and sessions are rows keyed by their value until they
+are counted. No row holds a set of them, so a client that sends a new session
+id with every request makes many small rows, spread over all tasks, and not
+one that grows with its traffic.
 
 Gaps between critical visits are computed from (second, count) pairs, at
 most ``size`` of them per window and key, so sorting them is bounded no
@@ -29,6 +35,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.session import materialize
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -67,62 +75,77 @@ def route_text() -> Column:
     return F.concat_ws(":", F.length(origin).cast("string"), origin, destination)
 
 
-def per_second(records: DataFrame, critical: Column) -> DataFrame:
-    """Level 1: one row per (second, address, request) of records with an event time.
+PAGE, SESSION, AGENT, ROUTE = "page", "session", "agent", "route"
+GROUP = ["remote_addr", "kind", "request", "value"]
+
+
+def sightings(records: DataFrame) -> DataFrame:
+    """Level 1: event_time and the columns of GROUP, one row per record and kind.
 
     ``records`` needs event_time, remote_addr, request, http_user_agent,
     session_id, dep_city and arr_city. Missing agents, routes and sessions
-    count as the text NULL, one value like any other.
+    count as the text NULL, one value like any other. Only pages and sessions
+    name their request, which decides later whether they are critical.
     """
-    base = records.where(F.col("event_time").isNotNull()).select(
-        F.unix_seconds("event_time").alias("sec"),
-        "remote_addr",
-        "request",
-        critical.alias("critical"),
-        F.coalesce("http_user_agent", F.lit(NULL_TEXT)).alias("agent"),
-        route_text().alias("route"),
-        F.coalesce("session_id", F.lit(NULL_TEXT)).alias("session"),
-    )
-    return base.groupBy("sec", "remote_addr", "request", "critical").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set("agent").alias("agents"),
-        F.collect_set("route").alias("routes"),
-        F.collect_set("session").alias("sessions"),
-    )
+    def seen(kind: str, request: Column, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), request.cast("string").alias("request"), value.cast("string").alias("value"))
 
+    nothing = F.lit(None)
+    return records.where(F.col("event_time").isNotNull()).select("event_time", "remote_addr", F.inline(F.array(
+        seen(PAGE, F.col("request"), nothing),
+        seen(SESSION, F.col("request"), F.coalesce("session_id", F.lit(NULL_TEXT))),
+        seen(AGENT, nothing, F.coalesce("http_user_agent", F.lit(NULL_TEXT))),
+        seen(ROUTE, nothing, route_text()))))
 
-def _union_size(col: str) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.collect_set(col))))
 
+def _visits() -> Column:
+    """(sec, n) pairs of a page; the other kinds need no times."""
+    return F.collect_list(F.when(F.col("kind") == PAGE, F.struct("sec", "n")))
 
-def per_request(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """Level 2: one row per (window_end, address, request).
 
-    ``visits`` is the sorted array of (sec, n) of the group; ``in_last_slide``
-    tells whether the group has a record in the window's last slide, which is
-    where its records are scored.
-    """
+def per_second(records: DataFrame) -> DataFrame:
+    """Level 2: how often each page, session, agent and route of an address was seen in each second."""
+    return (sightings(records).groupBy(F.unix_seconds("event_time").alias("sec"), *GROUP)
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def per_window(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """Level 3: the same in each window, with the sorted (sec, n) pairs of pages as ``visits``."""
     expanded = seconds.select("*", F.explode(window_ends(F.col("sec"), w)).alias("we"))
-    return expanded.groupBy("we", "remote_addr", "request", "critical").agg(
-        F.sum("n").alias("requests"),
-        F.max(F.col("sec") >= F.col("we") - w.slide_seconds).alias("in_last_slide"),
-        F.array_distinct(F.flatten(F.collect_set("agents"))).alias("agents"),
-        F.array_distinct(F.flatten(F.collect_set("routes"))).alias("routes"),
-        F.array_distinct(F.flatten(F.collect_set("sessions"))).alias("sessions"),
-        F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits"),
-    ).withColumn("window_end", F.timestamp_seconds("we"))
-
-
-def per_address(requests: DataFrame) -> DataFrame:
-    """Level 3: counts and distinct counts per (window_end, address)."""
-    return requests.groupBy("we", "window_end", "remote_addr").agg(
-        F.sum("requests").alias("requests"),
-        F.sum(F.when(F.col("critical"), F.col("requests")).otherwise(0)).alias("critical_requests"),
-        _union_size("agents").alias("user_agents"),
-        _union_size("routes").alias("routes"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(
-            F.when(F.col("critical"), F.col("sessions")))))).alias("sessions"),
-    )
+    return (expanded.groupBy("we", *GROUP).agg(F.sum("n").alias("n"), F.sort_array(_visits()).alias("visits"))
+            .withColumn("window_end", F.timestamp_seconds("we")))
+
+
+def per_request(groups: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """Level 4: one row per (window_end, address, request).
+
+    ``groups`` are those of level 3 with a ``critical`` flag. ``in_last_slide`` tells whether the
+    request was seen in the window's last slide, which is where its records are scored.
+    """
+    last = F.element_at("visits", -1)["sec"]
+    return groups.where(F.col("kind") == PAGE).select(
+        "we", "window_end", "remote_addr", "request", "critical", F.col("n").alias("requests"),
+        (last >= F.col("we") - w.slide_seconds).alias("in_last_slide"), "visits")
+
+
+def per_address(groups: DataFrame) -> DataFrame:
+    """Level 4: counts and exact distinct counts per (window_end, address).
+
+    Rows are first merged by value: pages have none and collapse to one row per address, and a
+    session is critical if one of its pages is. Then each value is one row, and rows are counted.
+    """
+    def is_kind(kind: str) -> Column:
+        return F.col("kind") == kind
+
+    critical_n = F.when(F.col("critical"), F.col("n")).otherwise(0)
+    values = groups.groupBy("we", "window_end", "remote_addr", "kind", "value").agg(
+        F.sum("n").alias("n"), F.sum(critical_n).alias("critical_n"))
+    return values.groupBy("we", "window_end", "remote_addr").agg(
+        F.sum(F.when(is_kind(PAGE), F.col("n"))).alias("requests"),
+        F.sum(F.when(is_kind(PAGE), F.col("critical_n"))).alias("critical_requests"),
+        F.count_if(is_kind(AGENT)).alias("user_agents"),
+        F.count_if(is_kind(ROUTE)).alias("routes"),
+        F.count_if(is_kind(SESSION) & (F.col("critical_n") > 0)).alias("sessions"))
 
 
 def per_block(addresses: DataFrame) -> DataFrame:
@@ -131,14 +154,14 @@ def per_block(addresses: DataFrame) -> DataFrame:
             .agg(F.sum("requests").alias("requests")))
 
 
-def critical_visits(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+def critical_visits(requests: DataFrame) -> DataFrame:
     """Sorted (sec, n) of critical visits per (window_end, address), pages merged."""
-    crit = (seconds.where(F.col("critical"))
-            .groupBy("sec", "remote_addr").agg(F.sum("n").alias("n")))
-    return (crit.select("*", F.explode(window_ends(F.col("sec"), w)).alias("we"))
-            .groupBy("we", "remote_addr")
-            .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits"))
-            .withColumn("window_end", F.timestamp_seconds("we")))
+    return (requests.where(F.col("critical"))
+            .select("we", "window_end", "remote_addr", F.explode("visits").alias("v"))
+            .groupBy("we", "window_end", "remote_addr", F.col("v.sec").alias("sec"))
+            .agg(F.sum("v.n").alias("n"))
+            .groupBy("we", "window_end", "remote_addr")
+            .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
 
 
 # --- Gap arithmetic over sorted (sec, n) arrays with distinct seconds ---------------------
@@ -194,28 +217,22 @@ def short_gaps(visits: Column, limit_seconds: float) -> Column:
 class FeatureTables:
     """The roll-up levels of one feature computation."""
 
-    seconds: DataFrame
     requests: DataFrame
     addresses: DataFrame
     blocks: DataFrame
     visits: DataFrame
 
 
-def feature_tables(records: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING,
-                   materialize_requests: bool = True) -> FeatureTables:
-    """All roll-up levels of a batch of records.
+def feature_tables(groups: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
+    """All roll-up levels above the window groups of a batch or of a closed part of a stream.
 
-    The per-request level feeds every other level; it is computed once and,
-    by default, materialized (see ``botsieve.session.materialize``) so the
-    source is scanned and parsed a single time however many levels read it.
+    The groups feed every other level, so they are computed once and stored (see
+    ``botsieve.session.materialize``): the source is scanned and parsed a single time. Whether a
+    request is critical is decided here, once per group.
     """
-    from botsieve.session import materialize
-
-    seconds = per_second(records, critical)
-    requests = per_request(seconds, w)
-    if materialize_requests:
-        requests = materialize(requests)
-    return feature_tables_from_requests(requests, seconds)
+    flagged = materialize(groups.withColumn("critical", critical))
+    requests, addresses = per_request(flagged, w), per_address(flagged)
+    return FeatureTables(requests, addresses, per_block(addresses), critical_visits(requests))
 
 
 def scored_groups(t: FeatureTables, short_gap_limit: float = 10.0) -> DataFrame:
@@ -262,62 +279,23 @@ def record_features(records: DataFrame, groups: DataFrame,
         "line_id", "window_end", "remote_addr", "request", *FEATURE_COLUMNS)
 
 
-# --- Roll-up from streamed window groups -----------------------------------------------------
+# --- Window groups of a stream ----------------------------------------------------------------
 
 
 def stream_window_groups(records: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """The stateful part of streaming detection: one aggregate per (window, address, request).
+    """The stateful part of streaming detection: the groups of ``per_window``, each once its window has closed.
 
-    Two chained watermarked aggregations keep the state bounded: the first
-    folds records into (second, address, request) with counts and value sets,
-    the second slides the window over those per-second rows, so a group holds
-    at most ``size`` (second, count) pairs however much one client sends.
+    Two chained watermarked aggregations keep the state bounded: the first counts
+    sightings per second, the second slides the window over those counts, so a
+    group holds at most ``size`` (second, count) pairs however much one client
+    sends, and each agent, route and session has small rows of its own.
     Rules do not enter the state (the critical flag is applied after the
-    window closes), so rule changes need no restart. Streams reject distinct
-    counts and ``lag``; sets and the per-second counts carry what the roll-up
-    needs.
+    window closes), so rule changes need no restart.
     """
-    per_sec = (records
-               .groupBy(F.window("event_time", "1 second"), "remote_addr", "request")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.collect_set(F.coalesce("http_user_agent", F.lit(NULL_TEXT))).alias("agents"),
-                    F.collect_set(route_text()).alias("routes"),
-                    F.collect_set(F.coalesce("session_id", F.lit(NULL_TEXT))).alias("sessions")))
-    sec = F.unix_seconds(F.col("window.start"))
+    per_sec = sightings(records).groupBy(F.window("event_time", "1 second"), *GROUP).agg(F.count(F.lit(1)).alias("n"))
     return (per_sec
-            .select(F.window_time("window").alias("second_time"), sec.alias("sec"), "remote_addr", "request",
-                    "n", "agents", "routes", "sessions")
-            .groupBy(F.window("second_time", f"{w.size_seconds} seconds", f"{w.slide_seconds} seconds"),
-                     "remote_addr", "request")
-            .agg(F.sum("n").alias("requests"),
-                 F.max("sec").alias("last_sec"),
-                 F.array_distinct(F.flatten(F.collect_set("agents"))).alias("agents"),
-                 F.array_distinct(F.flatten(F.collect_set("routes"))).alias("routes"),
-                 F.array_distinct(F.flatten(F.collect_set("sessions"))).alias("sessions"),
-                 F.collect_list(F.struct("sec", "n")).alias("visits")))
-
-
-def requests_from_window_groups(groups: DataFrame, critical: Column,
-                                w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """Closed window groups to the level-2 shape of ``per_request``."""
-    we = F.unix_seconds(F.col("window.end"))
-    return groups.select(
-        we.alias("we"), F.col("window.end").alias("window_end"), "remote_addr", "request",
-        critical.alias("critical"), "requests",
-        (F.col("last_sec") >= we - w.slide_seconds).alias("in_last_slide"),
-        "agents", "routes", "sessions", F.sort_array("visits").alias("visits"))
-
-
-def visits_from_requests(requests: DataFrame) -> DataFrame:
-    """Critical visits per (window_end, address) merged over pages, from level 2."""
-    return (requests.where(F.col("critical"))
-            .select("we", "window_end", "remote_addr", F.explode("visits").alias("v"))
-            .groupBy("we", "window_end", "remote_addr", F.col("v.sec").alias("sec"))
-            .agg(F.sum("v.n").alias("n"))
-            .groupBy("we", "window_end", "remote_addr")
-            .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
-
-
-def feature_tables_from_requests(requests: DataFrame, seconds: DataFrame | None = None) -> FeatureTables:
-    addresses = per_address(requests)
-    return FeatureTables(seconds, requests, addresses, per_block(addresses), visits_from_requests(requests))
+            .select(F.window_time("window").alias("second_time"), F.unix_seconds("window.start").alias("sec"), *GROUP, "n")
+            .groupBy(F.window("second_time", f"{w.size_seconds} seconds", f"{w.slide_seconds} seconds"), *GROUP)
+            .agg(F.sum("n").alias("n"), _visits().alias("visits"))
+            .select(F.unix_seconds("window.end").alias("we"), F.col("window.end").alias("window_end"), *GROUP, "n",
+                    F.sort_array("visits").alias("visits")))

@@ -37,22 +37,20 @@ class Detection:
 
     def __init__(self, records: DataFrame | None, snapshot: rules_mod.RuleSnapshot,
                  windowing: feat.Windowing = feat.DEFAULT_WINDOWING, short_gap_limit: float = 10.0,
-                 tables: feat.FeatureTables | None = None):
+                 groups: DataFrame | None = None):
         self.records = records
         self.snapshot = snapshot
         self.windowing = windowing
-        self.tables = tables or feat.feature_tables(records, critical_flag(snapshot), windowing)
+        groups = groups or feat.per_window(feat.per_second(records), windowing)
+        self.tables = feat.feature_tables(groups, critical_flag(snapshot), windowing)
         self.groups = feat.scored_groups(self.tables, short_gap_limit)
 
     @classmethod
     def from_window_groups(cls, groups: DataFrame, snapshot: rules_mod.RuleSnapshot,
                            windowing: feat.Windowing = feat.DEFAULT_WINDOWING,
                            short_gap_limit: float = 10.0) -> "Detection":
-        """Detection over closed (window, address, request) groups of a stream."""
-        # A micro-batch DataFrame is recomputed by every branch that reads it; compute it once.
-        requests = materialize(feat.requests_from_window_groups(groups, critical_flag(snapshot), windowing))
-        return cls(None, snapshot, windowing, short_gap_limit,
-                   tables=feat.feature_tables_from_requests(requests))
+        """Detection over closed window groups of a stream."""
+        return cls(None, snapshot, windowing, short_gap_limit, groups)
 
     def record_features(self) -> DataFrame:
         return feat.record_features(self.records, self.groups, self.windowing)

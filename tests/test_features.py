@@ -94,6 +94,7 @@ def brute_force(rows, size=9, slide=3):
             "critical_pages_acc_time": min(gaps) if gaps else None,
             "flight_query": len({("NULL" if x[6] is None else x[6], "NULL" if x[7] is None else x[7])
                                  for x in mine}),
+            "critical_cookies": len({"NULL" if x[5] is None else x[5] for x in mine if x[3].startswith("/c")}),
         }
     return out
 
@@ -104,6 +105,7 @@ def test_rollup_equals_brute_force(spark):
     for i in range(400):
         rows.append(rec(i, rnd.randint(0, 40), addr=rnd.choice(["1.1.1.1", "1.1.2.2", "fd::1", "NULL"]),
                         req=rnd.choice(["/c1", "/c2", "/x"]), ua=rnd.choice(["U1", "u1", "U1 ", None, ""]),
+                        sess=rnd.choice(["S1", "S2", "S3", "", None]),
                         dep=rnd.choice(["A", "B", None]), arr=rnd.choice(["A", "B"])))
     rows += [(1000 + k,) + rows[k][1:] for k in range(20)]  # repeated records
     got = features_of(spark, rows)
@@ -111,3 +113,15 @@ def test_rollup_equals_brute_force(spark):
     for line_id, w in want.items():
         for k, v in w.items():
             assert got[line_id][k] == v, (line_id, k)
+
+
+def test_a_new_session_for_every_request_makes_no_large_row(spark):
+    requests = spark.range(300_000, numPartitions=8).select(
+        F.col("id").alias("line_id"), F.timestamp_seconds(F.lit(int(T0.timestamp())) + F.col("id") % 3).alias("event_time"),
+        F.lit("10.0.0.1").alias("remote_addr"), F.when(F.col("id") % 2 == 0, "/c").otherwise("/x").alias("request"),
+        F.lit("UA").alias("http_user_agent"), F.concat(F.lit("session-"), "id").alias("session_id"),
+        F.lit("A").alias("dep_city"), F.lit("B").alias("arr_city"))
+    d = Detection(requests, snapshot())
+    first = d.tables.addresses.orderBy("window_end").first()
+    assert (first["requests"], first["sessions"], first["user_agents"], first["routes"]) == (300_000, 150_000, 1, 1)
+    assert "collect_set" not in feat.per_window(feat.per_second(requests))._jdf.queryExecution().toString()
