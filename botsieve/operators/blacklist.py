@@ -26,29 +26,66 @@ def hour_parts(ts: Column) -> list[Column]:
             F.dayofmonth(wall).alias("day"), F.hour(wall).alias("hour")]
 
 
+def hits_from_verdicts(scored: DataFrame) -> DataFrame:
+    """remote_addr, flow_id, hit_time, score: each flow that an address exceeded in a window, with its highest score.
+
+    ``scored`` holds window_end, remote_addr and a ``verdicts`` array.
+    """
+    over = (scored.select("remote_addr", F.explode("verdicts").alias("v"))
+            .where(F.col("v.is_up_limited"))
+            .select("remote_addr", "v.flow_id", "v.hit_time", "v.flow_score"))
+    return over.groupBy("remote_addr", "flow_id", "hit_time").agg(F.round(F.max("flow_score"), 4).alias("score"))
+
+
+def entry_key() -> Column:
+    return F.concat_ws(":", F.lit(KEY_PREFIX), "remote_addr", "flow_id")
+
+
+def entry_value(score: Column) -> Column:
+    return F.concat_ws("|", "remote_addr", "flow_id", score.cast("string"), "flow_id")
+
+
 def entries_from_verdicts(scored: DataFrame, life_seconds: int = ENTRY_LIFE_SECONDS) -> DataFrame:
     """One entry per (address, flow) over its limit: latest hit, then highest score.
 
-    ``scored`` holds window_end, remote_addr and a ``verdicts`` array. The max
-    of a struct is a partial aggregate, so a hot address is combined map-side.
+    The max of a struct is a partial aggregate, so a hot address is combined map-side.
     """
-    hits = (scored.select("remote_addr", F.explode("verdicts").alias("v"))
-            .where(F.col("v.is_up_limited"))
-            .select("remote_addr", F.col("v.flow_id").alias("flow_id"),
-                    F.col("v.hit_time").alias("hit_time"),
-                    F.round(F.col("v.flow_score"), 4).alias("score")))
-    latest = (hits.groupBy("remote_addr", "flow_id")
+    latest = (hits_from_verdicts(scored).groupBy("remote_addr", "flow_id")
               .agg(F.max(F.struct("hit_time", "score")).alias("last")))
     expires = F.col("last.hit_time") + F.make_interval(secs=F.lit(life_seconds))
     return latest.select(
-        F.concat_ws(":", F.lit(KEY_PREFIX), "remote_addr", "flow_id").alias("key"),
-        F.concat_ws("|", "remote_addr", "flow_id", F.col("last.score").cast("string"), "flow_id").alias("value"),
+        entry_key().alias("key"),
+        entry_value(F.col("last.score")).alias("value"),
         expires.alias("expires_at"),
         F.unix_millis(expires).cast("string").alias("key_exp_time"),
         *hour_parts(F.col("last.hit_time")),
     )
 
 
+def entries_to_publish(hits: DataFrame, live: DataFrame, life_seconds: int = ENTRY_LIFE_SECONDS) -> DataFrame:
+    """key, hit_time, value, expires_at of the entries that a series of hits adds to a live blacklist.
+
+    Each key's hits are taken in order of time. A hit adds an entry unless the key is still live
+    then; it neither overwrites nor extends a live entry. ``live`` holds key and expires_at of
+    entries published before. A key has at most one hit per window, so its list is bounded by the
+    time that ``hits`` span.
+    """
+    entry_type = "array<struct<hit_time:timestamp,value:string>>"
+    listed = hits.groupBy(entry_key().alias("key")).agg(
+        F.sort_array(F.collect_list(F.struct("hit_time", entry_value(F.col("score")).alias("value")))).alias("hits"))
+    before = live.groupBy("key").agg(F.max("expires_at").alias("live_until"))
+
+    def take(state: Column, hit: Column) -> Column:
+        added = F.struct((hit["hit_time"] + F.make_interval(secs=F.lit(life_seconds))).alias("live_until"),
+                         F.concat(state["added"], F.array(hit)).alias("added"))
+        return F.when(hit["hit_time"] < state["live_until"], state).otherwise(added)
+
+    start = F.struct("live_until", F.array().cast(entry_type).alias("added"))
+    return (listed.join(before, "key", "left")
+            .select("key", F.inline(F.aggregate("hits", start, take)["added"]))
+            .select("key", "hit_time", "value", (F.col("hit_time") + F.make_interval(secs=F.lit(life_seconds))).alias("expires_at")))
+
+
 def write_backup(entries: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Append entries as Parquet under year/month/day/hour folders.
 

@@ -33,7 +33,10 @@ def critical_flag(snapshot: rules_mod.RuleSnapshot) -> Column:
 
 
 class Detection:
-    """Feature and scoring plan over a set of search records and one rule snapshot."""
+    """Feature and scoring plan over a set of search records and one rule snapshot.
+
+    A stream passes the ``groups`` of its closed windows (see ``features.per_window``) in place of records.
+    """
 
     def __init__(self, records: DataFrame | None, snapshot: rules_mod.RuleSnapshot,
                  windowing: feat.Windowing = feat.DEFAULT_WINDOWING, short_gap_limit: float = 10.0,
@@ -45,13 +48,6 @@ class Detection:
         self.tables = feat.feature_tables(groups, critical_flag(snapshot), windowing)
         self.groups = feat.scored_groups(self.tables, short_gap_limit)
 
-    @classmethod
-    def from_window_groups(cls, groups: DataFrame, snapshot: rules_mod.RuleSnapshot,
-                           windowing: feat.Windowing = feat.DEFAULT_WINDOWING,
-                           short_gap_limit: float = 10.0) -> "Detection":
-        """Detection over closed window groups of a stream."""
-        return cls(None, snapshot, windowing, short_gap_limit, groups)
-
     def record_features(self) -> DataFrame:
         return feat.record_features(self.records, self.groups, self.windowing)
 
@@ -73,18 +69,18 @@ class Detection:
         spark = groups.sparkSession
         bl.record_entries(groups, backup_root or scratch_dir(spark, "blacklist-backup"),
                           store or TableStore(scratch_dir(spark, "blacklist")))
-        return self.detections(groups)
-
-    def detections(self, groups: DataFrame | None = None) -> DataFrame:
-        """One row per offending (window_end, address) with its chosen verdict."""
-        chosen = self.offenders() if groups is None else scoring.offender_per_address(groups)
-        return chosen.select(
-            "window_end", "remote_addr", "request",
-            F.col("best.flow_id").alias("flow_id"),
-            F.round(F.col("best.flow_score"), 4).alias("flow_score"),
-            F.col("best.flow_limit").alias("flow_limit"),
-            F.col("best.hit_rules").alias("hit_rules"),
-        )
+        return detections(groups)
+
+
+def detections(offending: DataFrame) -> DataFrame:
+    """One row per offending (window_end, address) with its chosen verdict."""
+    return scoring.offender_per_address(offending).select(
+        "window_end", "remote_addr", "request",
+        F.col("best.flow_id").alias("flow_id"),
+        F.round(F.col("best.flow_score"), 4).alias("flow_score"),
+        F.col("best.flow_limit").alias("flow_limit"),
+        F.col("best.hit_rules").alias("hit_rules"),
+    )
 
 
 def detection(spark: SparkSession, tables_dir: str) -> Detection:

@@ -100,8 +100,7 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
         def write_rejects() -> None:
             write_batch(plan.rejects, out.path("rejects"), batch_id)
             if rules.faults:
-                write_batch(spark.createDataFrame(rules.faults, "rule_table string, rule_id long, reason string"),
-                            out.path("faulty_rules"), batch_id)
+                write_batch(rules.fault_rows(spark), out.path("faulty_rules"), batch_id)
 
         def write_traffic() -> None:
             if source_count:
