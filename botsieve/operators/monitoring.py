@@ -40,19 +40,35 @@ def server_metrics(parsed: DataFrame, *keys: str) -> DataFrame:
             .select(*keys, "requests", last.cast("int").alias("active_connections")))
 
 
-def batch_traffic(split: DataFrame) -> DataFrame:
-    """``server_metrics`` with source_count, all lines of the batch, from one pass over the split lines.
-
-    Lines that do not parse count in source_count only.
-    """
+def _metrics_of_all(split: DataFrame, *keys: str) -> DataFrame:
+    """``server_metrics`` of the accepted lines, and one row of rejected ones, from one pass over the split lines."""
     accepted = F.col("reason").isNull()
     named = {n: F.when(accepted, field(F.col("value"), ACCESS_FIELDS.index(n))) for n in ("server_addr", "time_iso8601")}
-    lines = split.select("batch_end", "connection_active", accepted.alias("accepted"), *[c.alias(n) for n, c in named.items()])
-    metrics = server_metrics(lines, "batch_end", "accepted", "server_addr")
+    lines = split.select(*keys, "connection_active", accepted.alias("accepted"), *[c.alias(n) for n, c in named.items()])
+    return server_metrics(lines, *keys, "accepted", "server_addr")
+
+
+def batch_traffic(split: DataFrame) -> DataFrame:
+    """``server_metrics`` with source_count, all lines of the batch. Lines that do not parse count in source_count only."""
+    metrics = _metrics_of_all(split, "batch_end")
     return (metrics.withColumn("source_count", F.sum("requests").over(Window.partitionBy("batch_end")))
             .where("accepted").drop("accepted"))
 
 
+def by_server(column: str) -> Column:
+    """Map from server to a column, over the accepted lines."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("accepted"), F.struct("server_addr", column))))
+
+
+def traffic_summary(split: DataFrame) -> DataFrame:
+    """One row for a whole micro-batch: source_count, servers_count_map and, if any line parses, its JSON snapshot."""
+    maps = _metrics_of_all(split).agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("source_count"),
+                                      by_server("requests").alias("serversCountMap"),
+                                      by_server("active_connections").alias("activeNumMap"))
+    snapshot = F.when(F.size("serversCountMap") > 0, F.to_json(F.struct("activeNumMap", "serversCountMap")))
+    return maps.select("source_count", F.col("serversCountMap").alias("servers_count_map"), snapshot.alias("snapshot"))
+
+
 def snapshot_json(metrics: DataFrame, retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
     """One JSON snapshot per batch with both per-server maps, and its expiry."""
     agg = metrics.groupBy("batch_end").agg(

@@ -7,6 +7,8 @@ file fails fast instead of silently changing column types.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,6 +43,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_state(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> tuple:
+    """Names, sizes and times of the files of some tables. It changes whenever one of the tables is written."""
+    state = []
+    for name in names:
+        place = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        for file in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place):
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(state)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet folder, or no rows when nothing was written there yet."""
     try:

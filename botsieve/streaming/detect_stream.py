@@ -59,7 +59,8 @@ def imported(lines: DataFrame) -> DataFrame:
 
 def detection_rules(mode: int = 0) -> LastGoodRules:
     """The critical pages and flows of a running stream."""
-    return LastGoodRules(partial(rules_mod.load_detection_rules, mode=mode), ("critical_pages",))
+    return LastGoodRules(partial(rules_mod.load_detection_rules, mode=mode),
+                         ("critical_pages", "process_info", "strategies", "scoring_rules", "rule_names"))
 
 
 def score_closed_windows(spark: SparkSession, groups: DataFrame, batch_id: int, tables_dir: str, out: DetectOutputs,

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators import monitoring as mon
@@ -23,17 +23,20 @@ from botsieve.operators import records as rec
 from botsieve.operators.preprocess import Preprocess
 from botsieve.operators.rule_checks import LastGoodRules
 from botsieve.sources import rules as rules_mod
+from botsieve.streaming import batch_log
 from botsieve.streaming.runner import run_together, write_batch
+from botsieve.streaming.sinks import KafkaTopics, publish_routed_lines
 
 DEFAULT_TRIGGER = "3 seconds"
 
 
 @dataclass(frozen=True)
 class PreprocessOutputs:
-    """Output folder of the stream, and optionally Kafka topics for routed lines."""
+    """Output folder of the stream, optionally Kafka topics for routed lines, and the clock that dates batches."""
 
     root: str
-    kafka: object | None = None
+    kafka: KafkaTopics | None = None
+    clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -43,78 +46,45 @@ class PreprocessOutputs:
         return self.path("_checkpoint")
 
 
-def _throughput(spark: SparkSession, batch_id: int, source_count: int, cost_ms: int,
-                servers: DataFrame) -> DataFrame:
-    """One throughput record: rows, milliseconds, rows per millisecond, end time, application."""
-    sc = spark.sparkContext
-    end = dt.datetime.now(dt.timezone.utc)
-    counts = servers.agg(F.map_from_entries(F.collect_list(F.struct("server_addr", "requests")))
-                         .alias("servers_count_map"))
-    return counts.select(
-        F.lit(int(batch_id)).alias("stream_batch_id"),
-        F.lit(end).cast("timestamp").alias("end_time"),
-        F.lit(sc.appName).alias("application_name"),
-        F.lit(sc.applicationId).alias("application_id"),
-        F.lit(int(source_count)).cast("long").alias("source_count"),
-        F.lit(int(cost_ms)).cast("long").alias("cost_ms"),
-        F.try_divide(F.lit(int(source_count)).cast("double"), F.lit(int(cost_ms)).cast("double"))
-        .alias("count_per_millis"),
-        "servers_count_map",
-        (F.lit(end).cast("timestamp") + F.make_interval(secs=F.lit(mon.RETENTION_SECONDS))).alias("expires_at"),
-    )
-
-
-def _server_snapshot(servers: DataFrame) -> DataFrame:
-    """One JSON object with the connection count and the requests of every server, and when it expires."""
-    def by_server(column: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("server_addr", column)))
-
-    return servers.agg(by_server("active_connections").alias("activeNumMap"), by_server("requests").alias("serversCountMap")).select(
-        F.to_json(F.struct("activeNumMap", "serversCountMap")).alias("snapshot"),
-        (F.current_timestamp() + F.make_interval(secs=F.lit(mon.RETENTION_SECONDS))).alias("expires_at"))
-
-
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_dir: str,
                   out: PreprocessOutputs, rules: LastGoodRules | None = None) -> None:
-    """Everything one micro-batch writes. Faulty rule rows are reported, and the last good rules used."""
+    """Everything one micro-batch writes. Faulty rule rows are reported, and the last good rules used.
+
+    The lines are read once, by three jobs that run side by side: records, rejects and traffic
+    per server. Requests are counted before static ones are dropped. What is known about the
+    batch as a whole goes into one record of the batch log.
+    """
     started = time.monotonic()
     rules = rules or LastGoodRules()
     snapshot = rules.load(spark, tables_dir)
     lines = lines.persist()
+    traffic: dict = {}
     try:
-        source_count = lines.count()
         plan = Preprocess(lines, rules.columns, rules_mod.address_list(spark, tables_dir))
-        # Requests per server are counted before static requests are dropped.
-        servers = mon.server_metrics(plan.parsed, "server_addr").persist()
 
         def write_records() -> None:
             records = plan.records()
             write_batch(records, out.path("processed"), batch_id)
             processed = spark.read.schema(records.schema).parquet(f"{out.path('processed')}/batch_id={int(batch_id)}")
-            write_batch(rec.route_lines(processed, rules.columns.transport_line), out.path("routed_lines"), batch_id)
+            routed = rec.route_lines(processed, rules.columns.transport_line)
+            write_batch(routed, out.path("routed_lines"), batch_id)
             if out.kafka is not None:
-                from botsieve.streaming.sinks import publish_routed_lines
-                publish_routed_lines(spark.read.parquet(f"{out.path('routed_lines')}/batch_id={int(batch_id)}"),
-                                     out.kafka)
+                stored = spark.read.schema(routed.schema).parquet(f"{out.path('routed_lines')}/batch_id={int(batch_id)}")
+                publish_routed_lines(stored, out.kafka)
 
         def write_rejects() -> None:
             write_batch(plan.rejects, out.path("rejects"), batch_id)
             if rules.faults:
                 write_batch(rules.fault_rows(spark), out.path("faulty_rules"), batch_id)
 
-        def write_traffic() -> None:
-            if source_count:
-                write_batch(_server_snapshot(servers), out.path("server_snapshots"), batch_id)
-
-        run_together(spark, write_records, write_rejects, write_traffic)
+        run_together(spark, write_records, write_rejects,
+                     lambda: traffic.update(mon.traffic_summary(plan.split).first().asDict()))
         cost_ms = int((time.monotonic() - started) * 1000)
-        metrics = _throughput(spark, batch_id, source_count, cost_ms, servers)
-        version = spark.createDataFrame([(int(batch_id), snapshot.version)], "stream_batch_id long, rule_version string")
-        run_together(spark,
-                     lambda: write_batch(metrics, out.path("throughput_history"), batch_id),
-                     lambda: metrics.write.mode("overwrite").parquet(out.path("throughput_latest")),
-                     lambda: write_batch(version, out.path("rule_versions"), batch_id))
-        servers.unpersist()
+        batch_log.append(spark, out.path("batch_log"), {
+            "stream_batch_id": int(batch_id), "rule_version": snapshot.version,
+            "application_name": spark.sparkContext.appName, "application_id": spark.sparkContext.applicationId,
+            "cost_ms": cost_ms, "count_per_millis": traffic["source_count"] / cost_ms if cost_ms else None, **traffic,
+        }, out.clock())
     finally:
         lines.unpersist()
 
