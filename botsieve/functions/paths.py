@@ -88,6 +88,23 @@ def json_members(text: Column) -> Column:
     return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
+#: Stands before each number while JSON is parsed; no text in real use holds this private character.
+NUMBER_MARK = "\ue000"
+#: The rest of the text up to a number, strings skipped whole, and the number. Possessive, so long texts need no stack.
+_NUMBER = (r'(?s)\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)(?=\s*+(?:[,\]}]|\z))')
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings, which parsing leaves as they are spelled (1.50 stays 1.50)."""
+    return F.when(text.contains(NUMBER_MARK), text).otherwise(F.regexp_replace(text, _NUMBER, f'$1"{NUMBER_MARK}$2"'))
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A text parsed from marked JSON, with numbers as numbers again, also inside objects and lists."""
+    return F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1")
+
+
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object; NULL when the text is not one. Members of another type than asked for are NULL."""
     return F.when(json_members(text).isNotNull(), F.from_json(text, schema, STRICT_JSON))

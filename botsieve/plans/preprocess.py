@@ -7,7 +7,7 @@ so each step can be inspected on its own; ``preprocess_batch`` chains them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions import paths
@@ -133,21 +133,25 @@ def known_bad_address_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_path_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = ["$.user", "$.p[*].id", "$.contact.tel"]
-    doc = paths.parse_json_object(F.col("request_body"), paths.json_schema(wanted))
+    doc = paths.parse_json_object(paths.mark_numbers(F.col("request_body")), paths.json_schema(wanted))
+
+    def text(path: str) -> Column:
+        return paths.unmark_numbers(paths.json_path_value(F.col("doc"), path))
+
     return (_parsed(spark, tables_dir)
             .where(F.lower("content_type").startswith("application/json"))
             .select("line_id", doc.alias("doc"))
             .where(F.col("doc").isNotNull())
             .select("line_id",
-                    paths.json_path_value(F.col("doc"), "$.user").cast("string").alias("buyer"),
-                    paths.json_path_value(F.col("doc"), "$.p[*].id").cast("array<string>").alias("passenger_ids"),
-                    paths.json_path_value(F.col("doc"), "$.contact.tel").cast("string").alias("contact_tel")))
+                    text("$.user").alias("buyer"),
+                    F.transform(paths.json_path_value(F.col("doc"), "$.p[*].id"), paths.unmark_numbers).alias("passenger_ids"),
+                    text("$.contact.tel").alias("contact_tel")))
 
 
 def json_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level JSON members as a map; a repeated name keeps its last value."""
-    m = paths.json_members(F.col("request_body"))
-    entries = F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v")))
+    m = paths.json_members(paths.mark_numbers(F.col("request_body")))
+    entries = F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("k"), paths.unmark_numbers(e["value"]).alias("v")))
     deduped = F.transform(keep_last_per_key(entries), lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
     return (_parsed(spark, tables_dir)
             .where(F.lower("content_type").startswith("application/json"))

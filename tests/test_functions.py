@@ -143,3 +143,14 @@ def test_json_objects_are_told_apart_from_other_text(spark):
 def test_patterns_may_name_the_same_group(spark):
     match = text.any_full_match(F.col("s"), ["/a/(?<id>[0-9]+)", "/b/(?<id>[0-9]+)"])
     assert [one(spark, match, s) for s in ("/a/1", "/b/2", "/c/3")] == [True, True, False]
+
+
+def test_json_numbers_stay_as_spelled(spark):
+    texts = ['{"a": 1.50, "b": "x 1.0, 2", "c": {"d": 1e3, "e": [-0.0, 1.10, "7.0"]}, "f": true, "g": null}',
+             '{"a": 01}', '{1: 2}', '{"a": 1.}', '{"a": 5}}', "{}", None, '{"a": "' + '\\"' * 60_000 + '", "b": 2.0}']
+    members = paths.json_members(paths.mark_numbers(F.col("s")))
+    frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, s string")
+    found = {r[0]: r[1] for r in frame.select("k", F.transform_values(members, lambda k, v: paths.unmark_numbers(v))).collect()}
+    assert found[0] == {"a": "1.50", "b": "x 1.0, 2", "c": '{"d":1e3,"e":[-0.0,1.10,"7.0"]}', "f": "true", "g": None}
+    assert [found[k] for k in range(1, 7)] == [None, None, None, None, {}, None]
+    assert found[7]["b"] == "2.0" and len(found[7]["a"]) > 60_000
