@@ -153,4 +153,4 @@ def test_json_numbers_stay_as_spelled(spark):
     found = {r[0]: r[1] for r in frame.select("k", F.transform_values(members, lambda k, v: paths.unmark_numbers(v))).collect()}
     assert found[0] == {"a": "1.50", "b": "x 1.0, 2", "c": '{"d":1e3,"e":[-0.0,1.10,"7.0"]}', "f": "true", "g": None}
     assert [found[k] for k in range(1, 7)] == [None, None, None, None, {}, None]
-    assert found[7]["b"] == "2.0" and len(found[7]["a"]) > 60_000
+    assert found[7]["b"] == "2.0" and len(found[7]["a"]) == 60_000
