@@ -32,6 +32,8 @@ def map_columns(frame: DataFrame, columns: list[str], keep: list[str], made: str
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(f.name).cast(f.type) if f.name in keep else pa.array(new[f.name], f.type) for f in arrow],
                     schema=arrow)
+        # The process lives on for other stages; what this one has freed should go back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

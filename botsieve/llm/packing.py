@@ -134,33 +134,55 @@ def _branches(counts: np.ndarray, used: int, trail: tuple | None, capacity: int,
         yield rest, used + times, (trail, times, pieces)
 
 
+def best_fit(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
+    """Best fit decreasing: each piece, longest first, goes to the fullest sequence that still takes it.
+
+    Equal sequences are filled together, so the work grows with the number of lengths, not of pieces.
+    """
+    by_room: dict[int, list[tuple[int, dict[int, int]]]] = {}
+    for length in sorted(histogram, reverse=True):
+        left = histogram[length]
+        while left:
+            room = min((r for r, open_ones in by_room.items() if r >= length and open_ones), default=capacity)
+            times, pieces = by_room[room].pop() if by_room.get(room) else (left, {})
+            n = min(room // length, left)
+            filled = min(times, left // n)
+            if pieces and times > filled:
+                by_room[room].append((times - filled, pieces))
+            by_room.setdefault(room - n * length, []).append((filled, {**pieces, length: n}))
+            left -= filled * n
+    return [each for sequences in by_room.values() for each in sequences]
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
     """How often to use which combination (pieces of each length), so that few sequences are needed.
 
     Bin completion: take the largest remaining length, branch over the fillings around it, and
     give up a branch whose sequences so far plus the tokens left cannot beat the best complete
-    plan. The first descent always takes the best fit, so there is a complete plan from the start.
-    The search tries a few good fillings first, then every one, so a plan is the best there is
-    unless SEARCH_STEPS are used up.
+    plan. The plan to beat at the start is that of best fit. The search tries a few good fillings
+    first, then every one, each with SEARCH_STEPS of its own; a plan is the best there is unless
+    the second search uses them up.
     """
     start = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
         start[length] = n
     weights = np.arange(capacity + 1)
     least = -(-int(start @ weights) // capacity)
-    best, plan, steps = None, None, 0
+    best, plan = 0, None
+    for times, pieces in best_fit({k: n for k, n in histogram.items() if n}, capacity):
+        best, plan = best + times, (plan, times, pieces)
     for every in (False, True):
-        stack = [iter([(start, 0, None)])]
-        while stack and (best is None or steps < SEARCH_STEPS and best > least):
+        stack, steps = [iter([(start, 0, None)])], 0
+        while stack and steps < SEARCH_STEPS and best > least:
             if (node := next(stack[-1], None)) is None:
                 stack.pop()
                 continue
             counts, used, trail = node
             steps += 1
             if not counts.any():
-                if best is None or used < best:
+                if used < best:
                     best, plan = used, trail
-            elif best is None or used + -(-int(counts @ weights) // capacity) < best:
+            elif used + -(-int(counts @ weights) // capacity) < best:
                 stack.append(_branches(counts, used, trail, capacity, every))
     out = []
     while plan is not None:

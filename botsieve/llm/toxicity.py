@@ -34,7 +34,7 @@ SAYING = frozenset("said says wrote called calls quoted word term dit écrit app
 #: Weights before any example is seen: bias, plain, quoted and misspelled evidence.
 PRIOR_WEIGHTS = np.array([-2.0, 1.0, 0.3, 0.5])
 #: Words that a worker remembers as matching nothing.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 
 class Lexicon:
@@ -95,6 +95,7 @@ class Lexicon:
         new = words.difference(self.other, self.terms, self.misspelled)
         if len(self.other) + len(new) > REMEMBERED_WORDS:
             self.other.clear()
+            new = words.difference(self.terms, self.misspelled)
         for word in new:
             if (size := len(word)) in self.halves and self._may_match(word, size) and (term := self.nearest(word)):
                 self.misspelled[word] = term
