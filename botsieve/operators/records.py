@@ -42,10 +42,10 @@ def payload_columns(payload: Column, prefix: str, names: list[str]) -> list[Colu
     return [payload[n].alias(f"{prefix}{n}") for n in names]
 
 
-def split_processed_lines(lines: DataFrame) -> DataFrame:
+def split_processed_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Add ``fields`` (the split line) and ``field_count`` to processed lines."""
     fields = split_fields(F.col("value"), SEPARATOR)
-    return lines.select("line_id", "value", fields.alias("fields")).withColumn(
+    return lines.select(*keep, "value", fields.alias("fields")).withColumn(
         "field_count", F.size("fields"))
 
 
@@ -56,15 +56,15 @@ def reject_processed_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", F.col("field_count").cast("int"), "value"))
 
 
-def import_processed_lines(lines: DataFrame) -> DataFrame:
-    """19-field lines to typed records; other lines are left out.
+def import_processed_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """19-field lines to typed records after the columns of ``keep``; other lines are left out.
 
     Text fields are kept as written, including the text NULL, which counts as
     an ordinary value downstream. The search payload is read from field 16 and
     the booking payload from field 17; both are NULL unless the field holds a
     JSON object.
     """
-    split = split_processed_lines(lines).where(F.col("field_count") == FIELD_COUNT)
+    split = split_processed_lines(lines, keep).where(F.col("field_count") == FIELD_COUNT)
     f = F.col("fields")
 
     def text(i: int) -> Column:
@@ -73,7 +73,7 @@ def import_processed_lines(lines: DataFrame) -> DataFrame:
     query = json_object(F.when(text(16) != NULL_TEXT, text(16)), SEARCH_PAYLOAD)
     book = json_object(F.when(text(17) != NULL_TEXT, text(17)), BOOKING_PAYLOAD)
     return split.select(
-        "line_id",
+        *keep,
         text(1).alias("request_method"),
         text(2).alias("request"),
         text(3).alias("remote_addr"),

@@ -9,10 +9,10 @@ check of the roll-up plan in ``botsieve.operators.features``.
 # Typed search records: 19-field lines, event time parsed, critical flag.
 _RECORDS = r"""
 WITH split_lines AS (
-  SELECT line_id, string_split(value, '#CS#') AS f FROM search_records
+  SELECT line_id, arrived_at, value, string_split(value, '#CS#') AS f FROM search_records
 ), recs AS (
-  SELECT line_id, f[3] AS request, f[4] AS remote_addr, f[5] AS agent, f[6] AS t_text,
-         f[13] AS dep, f[14] AS arr, f[15] AS session
+  SELECT line_id, arrived_at, value, f[3] AS request, f[4] AS remote_addr, f[5] AS agent, f[6] AS t_text,
+         f[13] AS dep, f[14] AS arr, f[15] AS session, f[16] AS user_id, f[18] AS booking
   FROM split_lines WHERE len(f) = 19
 ), timed AS (
   SELECT *, CAST(epoch(try_strptime(replace(regexp_replace(t_text, '\.[0-9]+', ''), 'Z', '+00:00'),
@@ -256,3 +256,54 @@ BOOKING_RECORDS_SCORING_SQL = _over_bookings(_SCORED) + r"""
 SELECT line_id, flow_id, make_timestamp(we * 1000000) AS window_end, remote_addr, score AS flow_score, flow_limit,
        coalesce(score > flow_limit, false) AS is_up_limited, coalesce(hit_rules, []) AS hit_rules
 FROM verdicts"""
+
+FLOW_LIMIT_TUNING_SQL = _SCORED.replace("JOIN strategies", "LEFT JOIN strategies") + r""", peaks AS (
+  SELECT remote_addr, flow_id, round(max(score), 4) AS peak FROM verdicts GROUP BY ALL
+), senders AS (
+  SELECT remote_addr, count(*) AS requests, bool_or(user_id NOT IN ('', 'NULL')) AS signed_in FROM crit GROUP BY ALL
+), grid AS (
+  SELECT flow_id, unnest(range(101)) AS score_limit FROM (SELECT DISTINCT flow_id FROM flow_rules)
+)
+SELECT g.flow_id, CAST(g.score_limit AS INTEGER) AS score_limit, count(s.remote_addr) AS addresses,
+       count(*) FILTER (WHERE s.signed_in) AS signed_in, CAST(coalesce(sum(s.requests), 0) AS BIGINT) AS requests
+FROM grid g LEFT JOIN peaks p ON p.flow_id = g.flow_id AND p.peak > g.score_limit
+LEFT JOIN senders s ON s.remote_addr = p.remote_addr GROUP BY ALL"""
+
+# Each booking's seats are added up over all bookings that hold at the moment one of them begins.
+HELD_SEATS_BY_FLIGHT_SQL = _over_bookings(_SCORED) + r""", payloads AS (
+  SELECT sec, remote_addr, CASE WHEN json_valid(booking) THEN CAST(booking AS JSON) END AS payload FROM crit
+), booked AS (
+  SELECT sec, remote_addr, json_array_length(payload, '$.psgName') AS seats, CAST(payload -> '$.depCity' AS VARCHAR[]) AS dep,
+         CAST(payload -> '$.arrCity' AS VARCHAR[]) AS arr, CAST(payload -> '$.flightDate' AS VARCHAR[]) AS days
+  FROM payloads WHERE payload IS NOT NULL
+), legs AS (
+  SELECT sec, remote_addr, seats, upper(trim(unnest(dep))) AS origin, upper(trim(unnest(arr))) AS destination, unnest(days) AS flight_date
+  FROM booked WHERE seats > 0
+), named AS (
+  SELECT *, remote_addr IN (SELECT remote_addr FROM best) AS hoards FROM legs
+  WHERE origin NOT IN ('', 'NULL') AND destination NOT IN ('', 'NULL') AND flight_date NOT IN ('', 'NULL')
+), moments AS (
+  SELECT DISTINCT origin, destination, flight_date, sec AS moment FROM named
+), held AS (
+  SELECT m.*, sum(seats) AS seats, coalesce(sum(seats) FILTER (WHERE hoards), 0) AS hoarded
+  FROM moments m JOIN named n ON n.origin = m.origin AND n.destination = m.destination AND n.flight_date = m.flight_date
+                             AND n.sec <= m.moment AND m.moment < n.sec + 1800
+  GROUP BY ALL
+)
+SELECT origin, destination, flight_date, CAST(max(seats) AS BIGINT) AS peak_seats, CAST(max(hoarded) AS BIGINT) AS peak_hoarded
+FROM held GROUP BY ALL"""
+
+_HITS = r"""
+  SELECT we, remote_addr, flow_id, max(score) AS score FROM verdicts WHERE score > flow_limit GROUP BY ALL"""
+
+LATE_VERDICT_CORRECTIONS_SQL = f"""WITH arrivals AS ({_RECORDS}
+  SELECT *, max(sec) OVER (ORDER BY arrived_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM timed WHERE sec IS NOT NULL
+), on_time AS (
+  SELECT line_id, arrived_at, value FROM arrivals WHERE latest IS NULL OR latest - sec <= 30
+), hits AS ({_SCORED}{_HITS}
+), streamed AS ({_SCORED.replace("FROM search_records", "FROM on_time")}{_HITS}
+)
+SELECT make_timestamp(we * 1000000) AS hit_time, remote_addr, flow_id,
+       CASE WHEN s.score IS NULL THEN 'missed' ELSE 'wrong' END AS change, round(coalesce(h.score, s.score), 4) AS flow_score
+FROM hits h FULL JOIN streamed s USING (we, remote_addr, flow_id) WHERE h.score IS NULL OR s.score IS NULL"""

@@ -35,10 +35,11 @@ def raw_to_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trip; rejected, static, booking and unlabeled lines never reach it. Processed
     records, rejects and blacklist entries are stored under the checkpoint folder.
     """
-    return _run(spark, tables_dir, BatchOutputs(scratch_dir(spark, "batch")))
+    return preprocess_and_detect(spark, tables_dir, BatchOutputs(scratch_dir(spark, "batch")))
 
 
-def _run(spark: SparkSession, tables_dir: str, out: BatchOutputs) -> DataFrame:
+def preprocess_and_detect(spark: SparkSession, tables_dir: str, out: BatchOutputs) -> DataFrame:
+    """Store processed records, rejects and blacklist entries under ``out``; return the detections."""
     plan = pre.plan(spark, tables_dir)
     plan.rejects.write.mode("overwrite").parquet(out.path("rejects"))
     plan.records().write.mode("overwrite").parquet(out.path("processed"))
@@ -74,7 +75,7 @@ def run_batch(spark: SparkSession, tables_dir: str, output_root: str) -> BatchOu
     """
     out = BatchOutputs(output_root)
     with stages_removed(spark):
-        _run(spark, tables_dir, out).write.mode("overwrite").parquet(out.path("offenders"))
+        preprocess_and_detect(spark, tables_dir, out).write.mode("overwrite").parquet(out.path("offenders"))
         monitoring.traffic_monitoring(spark, tables_dir).write.mode("overwrite").parquet(out.path("server_metrics"))
     snapshots = snapshot_json(spark.read.parquet(out.path("server_metrics")))
     snapshots.write.mode("overwrite").parquet(out.path("server_snapshots"))

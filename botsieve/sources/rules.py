@@ -122,9 +122,19 @@ def flow_rule_lists(process_info: DataFrame, strategies: DataFrame, scoring_rule
 
 
 def load_flows(spark: SparkSession, tables_dir: str, mode: int = 0) -> tuple[Flow, ...]:
+    return _flows(spark, tables_dir, read_table(spark, tables_dir, "strategies"), mode)
+
+
+def load_draft_flows(spark: SparkSession, tables_dir: str) -> tuple[Flow, ...]:
+    """All crawler flows, also those that no strategy gives a limit yet; none has a limit here."""
+    no_limit = F.lit(None).cast("double").alias("crawler_blacklist_thresholds")
+    return _flows(spark, tables_dir, read_table(spark, tables_dir, "process_info").select("id", no_limit).distinct(), 0)
+
+
+def _flows(spark: SparkSession, tables_dir: str, strategies: DataFrame, mode: int) -> tuple[Flow, ...]:
     df = flow_rule_lists(
         read_table(spark, tables_dir, "process_info"),
-        read_table(spark, tables_dir, "strategies"),
+        strategies,
         read_table(spark, tables_dir, "scoring_rules"),
         read_table(spark, tables_dir, "rule_names"),
         mode,
