@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.llm.components import connected_components
-from botsieve.llm.frames import map_texts
+from botsieve.llm.frames import give_back_memory, map_texts
 from botsieve.session import materialize
 from botsieve.sources.tables import read_table
 
@@ -113,6 +113,8 @@ def _deal(classes: DataFrame, docs: DataFrame, width: int, percent: int, buckets
                     held, size = [], 0
         if held:
             yield packed(held)
+        held.clear()
+        give_back_memory()
 
     return docs.join(classes.select("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(run, "bucket int, keys binary, nodes binary")
 
@@ -190,6 +192,7 @@ def _matching(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[by
         for batch in batches:
             keep = [test(a.as_py(), b.as_py(), percent) for a, b in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        give_back_memory()
 
     return materialize(held.select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 

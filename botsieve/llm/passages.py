@@ -8,11 +8,10 @@ runs with equal bytes the first occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.llm.frames import once
 from botsieve.session import materialize
 from botsieve.sources.tables import read_table
 
@@ -25,11 +24,6 @@ def _words(line: Column) -> Column:
     return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.translate(line, " ", "")) + 1)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """What `use` makes of a value that is computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def shortest_passages(text: Column, passage_words: int = PASSAGE_WORDS) -> Column:
     """Array of (first, last, digest): the shortest passages of a text that start or end at each line that is not blank.
 
@@ -46,13 +40,13 @@ def shortest_passages(text: Column, passage_words: int = PASSAGE_WORDS) -> Colum
     def digests(lines: Column) -> Column:
         # More words than a passage needs would not change where one starts or ends.
         line_of = F.flatten(F.transform(lines, lambda line, k: F.array_repeat(k, F.least(_words(line), F.lit(passage_words)))))
-        return _once(F.transform(lines, lambda line: F.sha2(line, 256)), lambda hashes: F.transform(
-            _once(line_of, bounds), lambda pair: _once(F.struct(
+        return once(F.transform(lines, lambda line: F.sha2(line, 256)), lambda hashes: F.transform(
+            once(line_of, bounds), lambda pair: once(F.struct(
                 F.shiftright(pair, 32).cast("int").alias("first"), pair.bitwiseAND(2**32 - 1).cast("int").alias("last")),
                 lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), F.substring(F.unhex(F.sha2(F.array_join(
                     F.slice(hashes, p["first"] + 1, p["last"] - p["first"] + 1), ""), 256)), 1, 16).alias("digest")))))
 
-    return _once(F.split(text, "\n"), digests)
+    return once(F.split(text, "\n"), digests)
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -77,7 +71,7 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
     removals = removals.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_removed"))
     removed = F.array_distinct(F.flatten(F.transform("_removed", lambda p: F.sequence(p["first"], p["last"]))))
     marked = docs.join(removals.select("doc_id", removed.alias("_removed")), "doc_id", "left")
-    left = _once(F.split("text", "\n"), lambda lines: F.transform(
+    left = once(F.split("text", "\n"), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"), lambda k: F.get(lines, k)))
     return marked.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))) \
         .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_removed").select(*docs.columns, "n_removed")

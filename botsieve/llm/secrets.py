@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.llm.frames import BLOCK_ITEMS, once, running
 from botsieve.sources.tables import read_table
 
 #: Known formats: name, pattern, the group that must be long enough, and how long.
@@ -38,19 +39,16 @@ def _spans(text: Column, pattern: str, group: int, least: int, order: int, kind:
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    step = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole)).alias("gap"), whole.alias("whole"), value.alias("value"))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
+    sizes = F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value")), lambda m: F.struct(
+        F.length(m["gap"]).alias("gap"), F.length(m["whole"]).alias("whole"), F.length(m["value"]).alias("value")))
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["gap"])
-        end = start + F.length(match["whole"])
-        new = F.when(F.length(match["value"]) >= least, F.concat(state["found"], F.lit(","), start, F.lit(":"), end)).otherwise(state["found"])
-        return F.struct(end.alias("at"), new.alias("found"))
+    def placed(sizes: Column) -> Column:
+        ends = running(F.transform(sizes, lambda m: m["gap"] + m["whole"]), lambda a, b: a + b)
+        return F.transform(F.filter(F.arrays_zip(ends.alias("end"), sizes.alias("size")), lambda m: m["size"]["value"] >= least), lambda m: F.struct(
+            (m["end"] - m["size"]["whole"]).alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
-    found = F.aggregate(step, F.struct(F.lit(0).alias("at"), F.lit("").alias("found")), add, lambda s: s["found"])
-    spans = F.transform(F.filter(F.split(found, ","), lambda x: x != ""), lambda x: F.struct(
-        F.substring_index(x, ":", 1).cast("int").alias("start"), F.lit(order).alias("kind_order"),
-        F.lit(kind).alias("kind"), F.substring_index(x, ":", -1).cast("int").alias("end")))
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), once(sizes, placed)).otherwise(F.array().cast(SPAN))
 
 
 def pair_ratios(docs: DataFrame) -> list[float]:
@@ -79,6 +77,19 @@ def pair_ratios(docs: DataFrame) -> list[float]:
     return [math.log(counts[1][k] / totals[1][k // SYMBOLS] / counts[0][k] * totals[0][k // SYMBOLS]) for k in range(SYMBOLS**2)]
 
 
+def cut_out(text: Column, parts: Column) -> Column:
+    """The texts at some places (start, end) in order. Each is found from the start of its block, not of the whole text."""
+    def block(parts: Column) -> Column:
+        first = F.get(parts, F.lit(0))["start"]
+        around = F.substring(text, first + 1, F.element_at(parts, -1)["end"] - first)
+        return once(F.struct(around.alias("text"), first.alias("first")), lambda whole: F.transform(
+            parts, lambda p: F.substring(whole["text"], p["start"] - whole["first"] + 1, p["end"] - p["start"])))
+
+    begins = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_ITEMS))
+    blocks = F.transform(begins, lambda b: once(F.slice(parts, b, F.lit(BLOCK_ITEMS)), block))
+    return F.when(F.size(parts) > 0, F.flatten(blocks)).otherwise(F.array().cast("array<string>"))
+
+
 def _ratio(token: Column, ratios: Column) -> Column:
     codes = F.transform(F.split(token, ""), lambda c: F.ascii(c))
     total = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 2), F.lit(0.0),
@@ -86,10 +97,34 @@ def _ratio(token: Column, ratios: Column) -> Column:
     return total / (F.size(codes) - 1)
 
 
-def _covered(span: Column, others: Column) -> Column:
-    """Whether spans sorted by start cover a span completely, together or alone."""
-    reached = F.aggregate(others, span["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
-    return reached >= span["end"]
+def _reached(spans: Column) -> Column:
+    """For spans sorted by start: how far each and all before it reach."""
+    return running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+
+def _regions(spans: Column) -> Column:
+    """Sorted spans with those that overlap or touch joined into one, as (start, is_token false, end)."""
+    def joined(reached: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda k: (k == 0) | (F.get(spans, k)["start"] > F.get(reached, k - 1)))
+        return once(firsts, lambda firsts: F.transform(firsts, lambda first, k: F.struct(
+            F.get(spans, first)["start"].alias("start"), F.lit(False).alias("is_token"),
+            F.get(reached, F.coalesce(F.get(firsts, k + 1), F.size(spans)) - 1).alias("end"))))
+
+    return once(_reached(spans), joined)
+
+
+def _not_covered(tokens: Column, spans: Column) -> Column:
+    """The tokens that sorted spans do not cover completely, together or alone."""
+    listed = F.transform(tokens, lambda t: F.struct(t["start"].alias("start"), F.lit(True).alias("is_token"), t["end"].alias("end")))
+
+    def left(items: Column) -> Column:
+        # A token follows the region it begins in, and that is the last one so far.
+        reached = running(F.transform(items, lambda i: F.when(i["is_token"], 0).otherwise(i["end"])), F.greatest)
+        kept = F.filter(F.arrays_zip(items.alias("item"), reached.alias("reached")), lambda i: i["item"]["is_token"] & (i["reached"] < i["item"]["end"]))
+        return F.transform(kept, lambda i: F.struct(i["item"]["start"].alias("start"), F.lit(len(FORMATS)).alias("kind_order"),
+                                                    F.lit(RANDOM).alias("kind"), i["item"]["end"].alias("end")))
+
+    return F.when(F.size(spans) > 0, once(F.array_sort(F.concat(_regions(spans), listed)), left)).otherwise(tokens)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -104,23 +139,27 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                               for order, (kind, pattern, group, least) in enumerate(FORMATS)}
                              | {"_tokens": _spans(text, TOKEN, 0, 20, len(FORMATS), RANDOM)})
     found = found.withColumn("base_spans", F.array_sort(F.concat(*(f"_{kind}" for kind, *_ in FORMATS))))
-    added = F.filter("_tokens", lambda t: ~_covered(t, F.col("base_spans"))
-                     & (_ratio(F.substring(text, t["start"] + 1, t["end"] - t["start"]), ratios) >= LEAST_RATIO))
-    found = found.withColumn("_added", F.when(F.size("_tokens") > 0, added).otherwise(F.array().cast(SPAN)))
+    tokens = _not_covered(F.col("_tokens"), F.col("base_spans"))
+    judged = once(tokens, lambda tokens: F.transform(F.filter(
+        F.arrays_zip(tokens.alias("token"), cut_out(text, tokens).alias("value")),
+        lambda t: _ratio(t["value"], ratios) >= LEAST_RATIO), lambda t: t["token"]))
+    found = found.withColumn("_added", F.when(F.size("_tokens") > 0, judged).otherwise(F.array().cast(SPAN)))
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", "_added"))).drop(
         "_added", "_tokens", *(f"_{kind}" for kind, *_ in FORMATS))
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every span of `find_secrets` in text by a mark; overlapping spans become one."""
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, done).otherwise(F.col("text")))
+    def between(spans: Column, reached: Column) -> Column:
+        """What no span covers: before each span that begins beyond all earlier ones, and after the last."""
+        before = F.transform(spans, lambda s, k: F.struct(
+            F.when(k == 0, 0).otherwise(F.get(reached, k - 1)).alias("start"), s["start"].alias("end")))
+        after = F.struct(F.element_at(reached, -1).alias("start"), F.length("text").alias("end"))
+        return F.array_append(F.filter(before, lambda gap: gap["start"] <= gap["end"]), after)
+
+    spans = F.col("spans")
+    left = once(once(_reached(spans), lambda reached: between(spans, reached)), lambda gaps: cut_out(F.col("text"), gaps))
+    return found.withColumn("text", F.when(F.size(spans) > 0, F.array_join(left, mark)).otherwise(F.col("text")))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
