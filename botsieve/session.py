@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
@@ -81,8 +87,7 @@ def stages_removed(spark: SparkSession) -> Iterator[None]:
     finally:
         _stages.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(spark, folder)
 
 
 def materialize(df):

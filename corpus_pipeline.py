@@ -1,7 +1,14 @@
-"""Prepare documents for training: screen, remove repeats, redact and pack, one stored stage after another."""
+"""Prepare documents for training: screen, remove repeats, redact and pack, one stored stage after another.
+
+Every stage takes documents with doc_id, text and any other columns, whatever their names. Null and
+empty texts are clean and unlike any other text, so they stay. Rows that repeat a doc_id stay or go
+together. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +18,7 @@ from botsieve.llm.passages import remove_shared_passages
 from botsieve.llm.secrets import find_secrets, redact
 from botsieve.llm.tokens import default_vocabulary
 from botsieve.llm.toxicity import reject_toxic, train_on_labels
-from botsieve.session import materialize
+from botsieve.session import delete_folder, scratch_dir, stages_removed
 from botsieve.sources.tables import read_table
 
 
@@ -22,15 +29,22 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+def _texts_alone(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a change to doc_id and text. The other columns travel in one, so that none has the name of a new column."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    changed = change(docs.select("doc_id", "text", *[F.struct(*others).alias("_others")] * bool(others)))
+    return _with_length(changed.select("doc_id", "text", *(F.col("_others")[c].alias(c) for c in others)), docs.columns)
+
+
 def screen_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out toxic documents. The model learns from the labelled ones among `docs`."""
-    return reject_toxic(docs, train_on_labels(docs, read_table(spark, tables_dir, "labels")))
+    model = train_on_labels(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels"))
+    return _texts_alone(docs, lambda texts: reject_toxic(texts, model))
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep long passages only where they occur first, and leave out documents that held nothing else."""
-    cleaned = remove_shared_passages(docs)
-    return _with_length(cleaned.filter((F.col("n_removed") == 0) | (F.trim("text") != "")), docs.columns)
+    return _texts_alone(docs, lambda texts: remove_shared_passages(texts).filter((F.col("n_removed") == 0) | (F.trim("text") != "")))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +55,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in texts by a mark."""
-    return _with_length(redact(find_secrets(docs)), docs.columns)
+    return _texts_alone(docs, lambda texts: redact(find_secrets(texts)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table documents; each stage's rows are stored and read by the next."""
-    docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir))
+    """Apply all stages to the table documents. Each stage's rows are stored, read by the next, and then deleted."""
+    docs, stored = read_table(spark, tables_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_dir(spark, name)
+        with stages_removed(spark):
+            stage(spark, docs, tables_dir).write.parquet(folder)
+        if stored:
+            delete_folder(spark, stored)
+        docs, stored = spark.read.parquet(folder), folder
     return docs
