@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators.blacklist import hour_parts
+from botsieve.operators.features import FEATURE_COLUMNS
+from botsieve.operators.scoring import verdicts
 from botsieve.plans import detect
-from botsieve.session import scratch_dir
+from botsieve.session import materialize, scratch_dir
+from botsieve.sources.merged_archive import HOUR, MergedArchive
+
+#: Batches in which scored records reach the archive.
+SCORED_BATCHES = 4
 
 
 def _previous_run_hour(spark: SparkSession, root: str, batch_id: int) -> dt.datetime | None:
@@ -66,3 +72,24 @@ def hourly_partitioned_append(spark: SparkSession, tables_dir: str, root: str |
     append_hourly(records, root, batch_id, archive_time)
     return read_archive(spark, root).select(
         "line_id", "remote_addr", "request", "event_time", "year", "month", "day", "hour")
+
+
+def scored_records(found: detect.Detection) -> DataFrame:
+    """Every search record with its window features and what each flow says about it, sorted by flow."""
+    said = F.transform(verdicts(found.snapshot.flows, F.col("window_end")), lambda v: F.struct(
+        v["flow_id"].alias("flow_id"), F.round(v["flow_score"], 4).alias("flow_score"), v["flow_limit"].alias("flow_limit"),
+        v["is_up_limited"].alias("is_up_limited"), v["hit_rules"].alias("hit_rules")))
+    return found.record_features().withColumn("verdicts", F.array_sort(said))
+
+
+def scored_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Archive all scored search records by the hour of their window, merge the small files and read the archive back.
+
+    Records are appended in SCORED_BATCHES batches. An archive that exists already gets nothing twice.
+    """
+    archive = MergedArchive(spark, root or scratch_dir(spark, "scored-archive"))
+    scored = materialize(scored_records(detect.detection(spark, tables_dir)))
+    for batch_id in range(SCORED_BATCHES):
+        archive.append(scored.where(F.pmod("line_id", F.lit(SCORED_BATCHES)) == batch_id), F.col("window_end"), batch_id)
+    archive.merge()
+    return archive.read().select("line_id", "window_end", "remote_addr", "request", *FEATURE_COLUMNS, "verdicts", *HOUR)

@@ -307,3 +307,16 @@ LATE_VERDICT_CORRECTIONS_SQL = f"""WITH arrivals AS ({_RECORDS}
 SELECT make_timestamp(we * 1000000) AS hit_time, remote_addr, flow_id,
        CASE WHEN s.score IS NULL THEN 'missed' ELSE 'wrong' END AS change, round(coalesce(h.score, s.score), 4) AS flow_score
 FROM hits h FULL JOIN streamed s USING (we, remote_addr, flow_id) WHERE h.score IS NULL OR s.score IS NULL"""
+
+SCORED_ARCHIVE_SQL = _SCORED + r""", said AS (
+  SELECT line_id, list({'flow_id': flow_id, 'flow_score': round(score, 4), 'flow_limit': flow_limit,
+                        'is_up_limited': coalesce(score > flow_limit, false), 'hit_rules': coalesce(hit_rules, [])} ORDER BY flow_id) AS verdicts
+  FROM verdicts GROUP BY line_id
+), placed AS (
+  SELECT *, make_timestamp(we * 1000000) AS window_end FROM features
+)
+SELECT p.line_id, window_end, remote_addr, request, ip_block, ip, critical_pages, user_agent, critical_pages_acc_time,
+       critical_pages_less_than_default, flight_query, critical_cookies, coalesce(s.verdicts, []) AS verdicts,
+       CAST(year(window_end) AS INTEGER) AS year, CAST(month(window_end) AS INTEGER) AS month,
+       CAST(day(window_end) AS INTEGER) AS day, CAST(hour(window_end) AS INTEGER) AS hour
+FROM placed p LEFT JOIN said s USING (line_id)"""
