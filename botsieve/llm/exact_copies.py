@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.llm.frames import map_texts
@@ -25,8 +25,10 @@ from botsieve.sources.tables import read_table
 QUOTIENT_BITS = 12
 REMAINDER_BITS = 64 - QUOTIENT_BITS
 LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-#: Tasks over which the rows of one group of copies are spread.
+#: Tasks over which the digests of one group of copies are spread.
 SALTS = 16
+#: Copies whose texts one task compares with the one that stays; it travels once for each such share of its group.
+COPIES_PER_TASK = 1_000
 BLOCK = "quotient int, remainders binary, counts binary"
 
 
@@ -43,20 +45,19 @@ def _blocks(fingerprints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         pa.array([totals[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary())], ["quotient", "remainders", "counts"])
 
 
-def _salted_join(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
-    """Inner join of many rows with one row for each key. Each key's rows go to several tasks, so a large group of copies is split."""
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _salted_join(many: DataFrame, one: DataFrame, key: str, salts: Column) -> DataFrame:
+    """Inner join of many rows with one row for each key. The rows of a key go to `salts` tasks, so a large group of copies is split."""
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), salts).cast("long"))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
 def build_filters(prints: DataFrame) -> DataFrame:
-    """A counting quotient filter over the column `fingerprint` for each partition."""
+    """One counting quotient filter over the column `fingerprint` for each partition, of 16 bytes for each of its rows at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            if len(values):
-                yield _blocks(values, np.ones(len(values)))
+        values = np.concatenate([np.empty(0, np.int64), *(batch.column(0).to_numpy(zero_copy_only=False) for batch in batches)])
+        if len(values):
+            yield _blocks(values.view(np.uint64), np.ones(len(values)))
 
     return prints.select("fingerprint").mapInArrow(run, BLOCK)
 
@@ -90,13 +91,14 @@ def group_copies(docs: DataFrame) -> DataFrame:
     suspects = prints.join(repeated_fingerprints(build_filters(prints)), "fingerprint", "left_semi")
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.filter("group_size > 1")
-    members = materialize(_salted_join(suspects, groups, "text_sha256").select("doc_id", "keep_id", "group_size").distinct())
+    members = materialize(_salted_join(suspects, groups, "text_sha256", F.lit(SALTS).cast("long")).select("doc_id", "keep_id", "group_size").distinct())
 
     text = F.translate(F.coalesce("text", F.lit("")), *LETTERS)
-    texts = materialize(docs.join(members, "doc_id").select("doc_id", "keep_id", text.alias("text")).distinct())
-    stays = texts.filter("doc_id = keep_id").select("keep_id", F.col("text").alias("_kept_text"))
+    texts = materialize(docs.join(members, "doc_id").select("doc_id", "keep_id", "group_size", text.alias("text")).distinct())
+    stays = texts.filter("doc_id = keep_id").select("keep_id", "group_size", F.col("text").alias("_kept_text"))
     differs = F.raise_error(F.lit("texts with one SHA-256 digest differ"))
-    checked = _salted_join(texts, stays, "keep_id").select(
+    shares = F.floor(F.col("group_size") / COPIES_PER_TASK) + 1
+    checked = _salted_join(texts, stays, "keep_id", shares).select(
         "doc_id", F.when(F.col("text") == F.col("_kept_text"), F.col("keep_id")).otherwise(differs).alias("keep_id"))
     found = checked.join(members.select("doc_id", "group_size"), "doc_id")
     return prints.join(found, "doc_id", "left").select(
