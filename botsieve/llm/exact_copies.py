@@ -94,7 +94,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
     members = materialize(_salted_join(suspects, groups, "text_sha256", F.lit(SALTS).cast("long")).select("doc_id", "keep_id", "group_size").distinct())
 
     text = F.translate(F.coalesce("text", F.lit("")), *LETTERS)
-    texts = materialize(docs.join(members, "doc_id").select("doc_id", "keep_id", "group_size", text.alias("text")).distinct())
+    # The number of copies grows with the corpus, so they are merged with the texts at every size, not broadcast at some.
+    texts = materialize(docs.join(members.hint("merge"), "doc_id").select("doc_id", "keep_id", "group_size", text.alias("text")).distinct())
     stays = texts.filter("doc_id = keep_id").select("keep_id", "group_size", F.col("text").alias("_kept_text"))
     differs = F.raise_error(F.lit("texts with one SHA-256 digest differ"))
     shares = F.floor(F.col("group_size") / COPIES_PER_TASK) + 1
