@@ -12,10 +12,14 @@ aggregation:
    of feature: the page, its session, the agent and the route.
 2. ``per_second``: (second, address, kind, request, value) with counts. Event
    times have second precision, so this is the finest grain any feature needs;
-   hammering the same page collapses here before the first shuffle.
+   hammering the same page collapses here before the first shuffle. It is stored,
+   and is the only level that is.
 3. ``per_window``: (window_end, address, kind, request, value), from level 2
-   expanded to the ``size / slide`` windows of each second.
-4. ``per_request``, ``per_address`` and ``per_block``, from level 3.
+   expanded to the ``size / slide`` windows of each second. First all seconds of an
+   address that touch the same minute of window ends are brought together, so a
+   second travels once and not once for each of its windows.
+4. ``per_request``, ``per_address`` and ``per_block``, from level 3. All but the last
+   need nothing from outside an address and minute, so they take no further shuffle.
 
 Distinct agents, routes and sessions are rows keyed by their value until they
 are counted. No row holds a set of them, so a client that sends a new session
@@ -25,7 +29,7 @@ one that grows with its traffic.
 Gaps between critical visits are computed from (second, count) pairs, at
 most ``size`` of them per window and key, so sorting them is bounded no
 matter how much traffic one client sends. No step groups raw rows of one
-client into one task.
+client into one task, and counted ones only a minute at a time.
 """
 
 from __future__ import annotations
@@ -75,8 +79,19 @@ def route_text() -> Column:
     return F.concat_ws(":", F.length(origin).cast("string"), origin, destination)
 
 
+#: Windows that end within so many seconds are worked on together.
+SPAN_SECONDS = 60
+
+
+def window_span(end: Column) -> Column:
+    """Number of the span that holds a window, from the epoch second of its end."""
+    return F.floor(end / SPAN_SECONDS)
+
+
 PAGE, SESSION, AGENT, ROUTE = "page", "session", "agent", "route"
 GROUP = ["remote_addr", "kind", "request", "value"]
+#: An address in a window. The span follows from the window; rows that are partitioned by it stay where they are.
+PLACE = ["span", "we", "remote_addr"]
 
 
 def sightings(records: DataFrame) -> DataFrame:
@@ -110,9 +125,16 @@ def per_second(records: DataFrame) -> DataFrame:
 
 
 def per_window(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """Level 3: the same in each window, with the sorted (sec, n) pairs of pages as ``visits``."""
-    expanded = seconds.select("*", F.explode(window_ends(F.col("sec"), w)).alias("we"))
-    return (expanded.groupBy("we", *GROUP).agg(F.sum("n").alias("n"), F.sort_array(_visits()).alias("visits"))
+    """Level 3: the same in each window, with the sorted (sec, n) pairs of pages as ``visits``.
+
+    Further columns of ``seconds`` are kept; they must follow from those of GROUP.
+    """
+    keys = [c for c in seconds.columns if c not in ("sec", "n")]
+    ends = window_ends(F.col("sec"), w)
+    spans = F.sequence(window_span(F.array_min(ends)), window_span(F.array_max(ends)))
+    placed = seconds.select("*", F.explode(spans).alias("span")).repartition("span", "remote_addr")
+    expanded = placed.select("*", F.explode(ends).alias("we")).where(window_span(F.col("we")) == F.col("span"))
+    return (expanded.groupBy("span", "we", *keys).agg(F.sum("n").alias("n"), F.sort_array(_visits()).alias("visits"))
             .withColumn("window_end", F.timestamp_seconds("we")))
 
 
@@ -124,7 +146,7 @@ def per_request(groups: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFram
     """
     last = F.element_at("visits", -1)["sec"]
     return groups.where(F.col("kind") == PAGE).select(
-        "we", "window_end", "remote_addr", "request", "critical", F.col("n").alias("requests"),
+        *PLACE, "window_end", "request", "critical", F.col("n").alias("requests"),
         (last >= F.col("we") - w.slide_seconds).alias("in_last_slide"), "visits")
 
 
@@ -138,9 +160,9 @@ def per_address(groups: DataFrame) -> DataFrame:
         return F.col("kind") == kind
 
     critical_n = F.when(F.col("critical"), F.col("n")).otherwise(0)
-    values = groups.groupBy("we", "window_end", "remote_addr", "kind", "value").agg(
+    values = groups.groupBy(*PLACE, "window_end", "kind", "value").agg(
         F.sum("n").alias("n"), F.sum(critical_n).alias("critical_n"))
-    return values.groupBy("we", "window_end", "remote_addr").agg(
+    return values.groupBy(*PLACE, "window_end").agg(
         F.sum(F.when(is_kind(PAGE), F.col("n"))).alias("requests"),
         F.sum(F.when(is_kind(PAGE), F.col("critical_n"))).alias("critical_requests"),
         F.count_if(is_kind(AGENT)).alias("user_agents"),
@@ -148,8 +170,8 @@ def per_address(groups: DataFrame) -> DataFrame:
         F.count_if(is_kind(SESSION) & (F.col("critical_n") > 0)).alias("sessions"))
 
 
-def per_block(addresses: DataFrame) -> DataFrame:
-    return (addresses.withColumn("block", address_block(F.col("remote_addr")))
+def per_block(requests: DataFrame) -> DataFrame:
+    return (requests.withColumn("block", address_block(F.col("remote_addr")))
             .groupBy("we", "window_end", "block")
             .agg(F.sum("requests").alias("requests")))
 
@@ -157,10 +179,10 @@ def per_block(addresses: DataFrame) -> DataFrame:
 def critical_visits(requests: DataFrame) -> DataFrame:
     """Sorted (sec, n) of critical visits per (window_end, address), pages merged."""
     return (requests.where(F.col("critical"))
-            .select("we", "window_end", "remote_addr", F.explode("visits").alias("v"))
-            .groupBy("we", "window_end", "remote_addr", F.col("v.sec").alias("sec"))
+            .select(*PLACE, "window_end", F.explode("visits").alias("v"))
+            .groupBy(*PLACE, "window_end", F.col("v.sec").alias("sec"))
             .agg(F.sum("v.n").alias("n"))
-            .groupBy("we", "window_end", "remote_addr")
+            .groupBy(*PLACE, "window_end")
             .agg(F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("visits")))
 
 
@@ -223,16 +245,24 @@ class FeatureTables:
     visits: DataFrame
 
 
-def feature_tables(groups: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
-    """All roll-up levels above the window groups of a batch or of a closed part of a stream.
+def batch_groups(records: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """Window groups of records, with the flag ``critical``.
 
-    The groups feed every other level, so they are computed once and stored (see
-    ``botsieve.session.materialize``): the source is scanned and parsed a single time. Whether a
-    request is critical is decided here, once per group.
+    They feed every other level. What happened in each second is computed once and stored (see
+    ``botsieve.session.materialize``), so the source is scanned and parsed a single time.
     """
-    flagged = materialize(groups.withColumn("critical", critical))
-    requests, addresses = per_request(flagged, w), per_address(flagged)
-    return FeatureTables(requests, addresses, per_block(addresses), critical_visits(requests))
+    return per_window(materialize(per_second(records).withColumn("critical", critical)), w)
+
+
+def closed_groups(groups: DataFrame, critical: Column) -> DataFrame:
+    """Stored window groups of a closed part of a stream, with the flag ``critical``."""
+    return materialize(groups.withColumns({"critical": critical, "span": window_span(F.col("we"))}))
+
+
+def feature_tables(groups: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
+    """All roll-up levels above the window groups of ``batch_groups`` or ``closed_groups``."""
+    requests = per_request(groups, w)
+    return FeatureTables(requests, per_address(groups), per_block(requests), critical_visits(requests))
 
 
 def scored_groups(t: FeatureTables, short_gap_limit: float = 10.0) -> DataFrame:
@@ -242,22 +272,22 @@ def scored_groups(t: FeatureTables, short_gap_limit: float = 10.0) -> DataFrame:
     happens once per group instead of once per record.
     """
     groups = t.requests.where(F.col("in_last_slide")).select(
-        "we", "window_end", "remote_addr", "request", "critical",
+        *PLACE, "window_end", "request", "critical",
         F.when(F.col("critical"), short_gaps(F.col("visits"), short_gap_limit))
         .otherwise(F.lit(0).cast("long")).alias("critical_pages_less_than_default"),
     )
     addr = t.addresses.select(
-        "we", "remote_addr",
+        *PLACE,
         F.col("requests").alias("ip"),
         F.col("critical_requests").alias("critical_pages"),
         F.col("user_agents").cast("long").alias("user_agent"),
         F.col("routes").cast("long").alias("flight_query"),
         F.col("sessions").cast("long").alias("critical_cookies"),
     )
-    gaps = t.visits.select("we", "remote_addr", min_gap(F.col("visits")).alias("critical_pages_acc_time"))
+    gaps = t.visits.select(*PLACE, min_gap(F.col("visits")).alias("critical_pages_acc_time"))
     blocks = t.blocks.select("we", "block", F.col("requests").alias("ip_block"))
-    return (groups.join(addr, ["we", "remote_addr"])
-            .join(gaps, ["we", "remote_addr"], "left")
+    return (groups.join(addr, PLACE)
+            .join(gaps, PLACE, "left")
             .withColumn("block", address_block(F.col("remote_addr")))
             .join(blocks, ["we", "block"])
             .select("window_end", "remote_addr", "request", "ip_block", "ip", "critical_pages",

@@ -44,8 +44,9 @@ class Detection:
         self.records = records
         self.snapshot = snapshot
         self.windowing = windowing
-        groups = groups or feat.per_window(feat.per_second(records), windowing)
-        self.tables = feat.feature_tables(groups, critical_flag(snapshot), windowing)
+        critical = critical_flag(snapshot)
+        flagged = feat.closed_groups(groups, critical) if groups else feat.batch_groups(records, critical, windowing)
+        self.tables = feat.feature_tables(flagged, windowing)
         self.groups = feat.scored_groups(self.tables, short_gap_limit)
 
     def record_features(self) -> DataFrame:
@@ -142,8 +143,8 @@ def critical_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _address_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = detection(spark, tables_dir).tables
-    return t.addresses.select("we", "window_end", "remote_addr").join(
-        t.visits.select("we", "remote_addr", "visits"), ["we", "remote_addr"], "left")
+    return t.addresses.select(*feat.PLACE, "window_end").join(
+        t.visits.select(*feat.PLACE, "visits"), feat.PLACE, "left")
 
 
 def critical_min_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

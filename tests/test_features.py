@@ -125,3 +125,13 @@ def test_a_new_session_for_every_request_makes_no_large_row(spark):
     first = d.tables.addresses.orderBy("window_end").first()
     assert (first["requests"], first["sessions"], first["user_agents"], first["routes"]) == (300_000, 150_000, 1, 1)
     assert "collect_set" not in feat.per_window(feat.per_second(requests))._jdf.queryExecution().toString()
+
+
+def test_a_second_travels_once_and_not_once_for_each_window(spark):
+    seconds = range(50, 70)  # over the end of a minute
+    tables = Detection(spark.createDataFrame([rec(i, i) for i in seconds], SCHEMA), snapshot()).tables
+    for level in (tables.requests, tables.addresses, tables.visits):
+        assert level._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    start = int(T0.timestamp())
+    counted = {r["we"] - start: r["requests"] for r in tables.addresses.collect()}
+    assert counted == {end: sum(end - 9 <= s < end for s in seconds) for end in range(51, 79, 3)}
