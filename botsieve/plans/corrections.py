@@ -14,6 +14,8 @@ from botsieve.sources import tables
 #: Seconds that the stream waits for late records.
 DELAY_SECONDS = 30
 KEY = ["hit_time", "remote_addr", "flow_id"]
+#: What arrival order and window features are made from. Only this much of a record is sorted and stored.
+USED = ["line_id", "arrived_at", "event_time", "remote_addr", "request", "http_user_agent", "session_id", "dep_city", "arr_city"]
 
 
 def latest_before(rows: DataFrame, value: str, *order: str) -> DataFrame:
@@ -44,7 +46,7 @@ def late_verdict_corrections(spark: SparkSession, tables_dir: str, delay_seconds
     """
     lines = tables.search_lines(spark, tables_dir)
     records = import_processed_lines(lines, keep=("line_id", "arrived_at")).where(F.col("event_time").isNotNull())
-    placed = materialize(latest_before(records, "event_time", "arrived_at", "line_id"))
+    placed = materialize(latest_before(records.select(*USED), "event_time", "arrived_at", "line_id"))
     is_late = F.unix_seconds("latest") - F.unix_seconds("event_time") > delay_seconds
     on_time = placed.where(~F.coalesce(is_late, F.lit(False)))
     rules = rules_mod.load_detection_rules(spark, tables_dir)
