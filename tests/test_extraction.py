@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from botsieve.functions.params import cookie_value
+from botsieve.operators import parse
 from botsieve.operators.extraction import Extractor
 from botsieve.sources.rules import ExtractionRule
 
@@ -130,3 +132,17 @@ def test_booking_formats(spark):
     assert got[4]["booking_raw"]["psgName"] == ["AB"]
     assert got[5]["booking_raw"] is None and got[5]["p"] is None
     assert got[6]["booking_raw"]["contractName"] == 'Q"'
+
+
+def test_a_line_is_split_once_however_many_fields_are_read(spark):
+    fields = [F.lit(f"f{i}") for i in range(11)] + [F.col("id").cast("string")]
+    lines = spark.range(3).select(F.col("id").alias("line_id"), F.concat_ws("#CS#", *fields).alias("value"))
+    parsed = parse.parse_access_lines(lines).where("request = 'f1' AND remote_addr = 'f6'")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted((r["line_id"], r["request"], r["connection_active"]) for r in parsed.collect()) == [(i, "f1", i) for i in range(3)]
+
+
+def test_the_last_cookie_that_decodes_wins(spark):
+    headers = {"s=1; s=2": "2", "s=1; s=%zz": "1", "s=1; s=; xs=3": "1", "xs=3": None, " s =a=b;t=1": "a=b"}
+    df = spark.createDataFrame([(h,) for h in headers], "h string").select("h", cookie_value(F.col("h"), "s").alias("v"))
+    assert {r["h"]: r["v"] for r in df.collect()} == headers
