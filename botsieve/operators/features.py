@@ -18,8 +18,9 @@ aggregation:
    expanded to the ``size / slide`` windows of each second. First all seconds of an
    address that touch the same minute of window ends are brought together, so a
    second travels once and not once for each of its windows.
-4. ``per_request``, ``per_address`` and ``per_block``, from level 3. All but the last
-   need nothing from outside an address and minute, so they take no further shuffle.
+4. ``per_request``, ``per_address`` and ``per_block``. Each takes the seconds with only those
+   keys that it needs, merged before they are expanded. All but the last need nothing from
+   outside an address and minute, so they take no further shuffle.
 
 Distinct agents, routes and sessions are rows keyed by their value until they
 are counted. No row holds a set of them, so a client that sends a new session
@@ -124,15 +125,18 @@ def per_second(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def per_window(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+def per_window(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING, keys: list[str] | None = None) -> DataFrame:
     """Level 3: the same in each window, with the sorted (sec, n) pairs of pages as ``visits``.
 
-    Further columns of ``seconds`` are kept; they must follow from those of GROUP.
+    Further columns of ``seconds`` are kept; they must follow from those of GROUP. With ``keys``, remote_addr
+    and kind among them, only these are kept, and what they do not tell apart is counted together.
     """
-    keys = [c for c in seconds.columns if c not in ("sec", "n")]
+    fewer, keys = keys is not None, keys or [c for c in seconds.columns if c not in ("sec", "n")]
     ends = window_ends(F.col("sec"), w)
     spans = F.sequence(window_span(F.array_min(ends)), window_span(F.array_max(ends)))
-    placed = seconds.select("*", F.explode(spans).alias("span")).repartition("span", "remote_addr")
+    placed = seconds.select("sec", "n", *keys, F.explode(spans).alias("span")).repartition("span", "remote_addr")
+    if fewer:
+        placed = placed.groupBy("span", "sec", *keys).agg(F.sum("n").alias("n"))
     expanded = placed.select("*", F.explode(ends).alias("we")).where(window_span(F.col("we")) == F.col("span"))
     return (expanded.groupBy("span", "we", *keys).agg(F.sum("n").alias("n"), F.sort_array(_visits()).alias("visits"))
             .withColumn("window_end", F.timestamp_seconds("we")))
@@ -170,6 +174,14 @@ def per_address(groups: DataFrame) -> DataFrame:
         F.count_if(is_kind(SESSION) & (F.col("critical_n") > 0)).alias("sessions"))
 
 
+def blocks_per_window(seconds: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """``per_block`` from level 2: the requests of a block are added up by second before they are expanded."""
+    by_second = (seconds.where(F.col("kind") == PAGE).groupBy("sec", address_block(F.col("remote_addr")).alias("block"))
+                 .agg(F.sum("n").alias("n")))
+    return (by_second.select("block", "n", F.explode(window_ends(F.col("sec"), w)).alias("we"))
+            .groupBy("we", F.timestamp_seconds("we").alias("window_end"), "block").agg(F.sum("n").alias("requests")))
+
+
 def per_block(requests: DataFrame) -> DataFrame:
     return (requests.withColumn("block", address_block(F.col("remote_addr")))
             .groupBy("we", "window_end", "block")
@@ -245,13 +257,19 @@ class FeatureTables:
     visits: DataFrame
 
 
-def batch_groups(records: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING) -> DataFrame:
-    """Window groups of records, with the flag ``critical``.
+def batch_tables(records: DataFrame, critical: Column, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
+    """All roll-up levels of records, with the flag ``critical``.
 
-    They feed every other level. What happened in each second is computed once and stored (see
-    ``botsieve.session.materialize``), so the source is scanned and parsed a single time.
+    What happened in each second is computed once and stored (see ``botsieve.session.materialize``),
+    so the source is scanned and parsed a single time.
     """
-    return per_window(materialize(per_second(records).withColumn("critical", critical)), w)
+    seconds = materialize(per_second(records).withColumn("critical", critical))
+    visited = seconds.where((F.col("kind") == PAGE) & F.col("critical"))
+    return FeatureTables(
+        per_request(per_window(seconds, w), w),
+        per_address(per_window(seconds, w, ["remote_addr", "kind", "value", "critical"])),
+        blocks_per_window(seconds, w),
+        per_window(visited, w, ["remote_addr", "kind"]).select(*PLACE, "window_end", "visits"))
 
 
 def closed_groups(groups: DataFrame, critical: Column) -> DataFrame:
@@ -259,8 +277,8 @@ def closed_groups(groups: DataFrame, critical: Column) -> DataFrame:
     return materialize(groups.withColumns({"critical": critical, "span": window_span(F.col("we"))}))
 
 
-def feature_tables(groups: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
-    """All roll-up levels above the window groups of ``batch_groups`` or ``closed_groups``."""
+def closed_tables(groups: DataFrame, w: Windowing = DEFAULT_WINDOWING) -> FeatureTables:
+    """All roll-up levels above the window groups of ``closed_groups``."""
     requests = per_request(groups, w)
     return FeatureTables(requests, per_address(groups), per_block(requests), critical_visits(requests))
 

@@ -45,8 +45,8 @@ class Detection:
         self.snapshot = snapshot
         self.windowing = windowing
         critical = critical_flag(snapshot)
-        flagged = feat.closed_groups(groups, critical) if groups else feat.batch_groups(records, critical, windowing)
-        self.tables = feat.feature_tables(flagged, windowing)
+        self.tables = (feat.closed_tables(feat.closed_groups(groups, critical), windowing) if groups
+                       else feat.batch_tables(records, critical, windowing))
         self.groups = feat.scored_groups(self.tables, short_gap_limit)
 
     def record_features(self) -> DataFrame:

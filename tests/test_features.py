@@ -135,3 +135,14 @@ def test_a_second_travels_once_and_not_once_for_each_window(spark):
     start = int(T0.timestamp())
     counted = {r["we"] - start: r["requests"] for r in tables.addresses.collect()}
     assert counted == {end: sum(end - 9 <= s < end for s in seconds) for end in range(51, 79, 3)}
+
+
+def test_requests_of_one_second_are_counted_together_before_they_are_expanded(spark):
+    pages = [rec(i, 1, req=f"/c{i}", sess=f"S{i % 2}") for i in range(50)]
+    tables = Detection(spark.createDataFrame(pages, SCHEMA), snapshot()).tables
+    for level in (tables.addresses, tables.blocks, tables.visits):
+        plan = level._jdf.queryExecution().optimizedPlan().toString()
+        assert "request#" not in plan.split("Relation")[0]
+    row = tables.addresses.first()
+    assert (row["requests"], row["critical_requests"], row["sessions"]) == (50, 50, 2)
+    assert [v.asDict() for v in tables.visits.first()["visits"]] == [{"sec": int(T0.timestamp()) + 1, "n": 50}]
