@@ -138,7 +138,8 @@ def with_verdicts(groups: DataFrame, flows: tuple[Flow, ...]) -> DataFrame:
 
     ``offending_score`` is the greatest score among over-limit verdicts and
     ``best`` that verdict (ties go to the smaller flow id); both are NULL when
-    no flow is over its limit.
+    no flow is over its limit. The verdicts come from a generator, because a filter on a
+    column is moved below it, and would score each group again.
     """
     over = F.filter(F.col("verdicts"), lambda v: v["is_up_limited"])
     best = F.get(F.array_sort(over, lambda a, b: (
@@ -147,7 +148,7 @@ def with_verdicts(groups: DataFrame, flows: tuple[Flow, ...]) -> DataFrame:
         .when(a["flow_id"] < b["flow_id"], -1)
         .when(a["flow_id"] > b["flow_id"], 1)
         .otherwise(0))), 0)
-    return (groups.withColumn("verdicts", verdicts(flows, F.col("window_end")))
+    return (groups.select("*", F.inline(F.array(F.struct(verdicts(flows, F.col("window_end")).alias("verdicts")))))
             .withColumn("best", best)
             .withColumn("offending_score", F.col("best")["flow_score"]))
 
