@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from botsieve.functions import masking, params, paths, text
+from botsieve.operators.classify import travel_type_from_referrer
 
 
 def one(spark, expr, value, schema="s string"):
@@ -154,3 +155,12 @@ def test_json_numbers_stay_as_spelled(spark):
     assert found[0] == {"a": "1.50", "b": "x 1.0, 2", "c": '{"d":1e3,"e":[-0.0,1.10,"7.0"]}', "f": "true", "g": None}
     assert [found[k] for k in range(1, 7)] == [None, None, None, None, {}, None]
     assert found[7]["b"] == "2.0" and len(found[7]["a"]) == 60_000
+
+
+def test_travel_type_counts_dates_without_taking_parameters_apart(spark):
+    cases = {"/s?d=2026-03-01": "OneWay", "/s?d=2026-03-01&r=2026-03-09": "RoundTrip", "/s?a=b=2026-03-01&2026-03-02": "Unknown",
+             "/s?d=2026-03-01&r=2026-03-09&x=2026-03-10": "Unknown", "/s?d=2026-03-01x&=2026-03-02": "OneWay", "/s": "Unknown"}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "r string")
+    travel = df.select("r", travel_type_from_referrer(F.col("r")).alias("t"))
+    assert {x["r"]: x["t"] for x in travel.collect()} == cases | {None: "Unknown"}
+    assert "lambda" not in travel._jdf.queryExecution().analyzed().toString()
