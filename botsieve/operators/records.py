@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from botsieve.functions.paths import parse_json_object
 from botsieve.functions.text import parse_event_time, split_fields
+from botsieve.operators.extraction import apart
 from botsieve.operators.payload_schema import (BOOKING_FIELDS, BOOKING_PAYLOAD, SEARCH_FIELDS,
                                                SEARCH_PAYLOAD)
 
@@ -144,7 +145,7 @@ def transport_line() -> Column:
         _as_json(book),
         _as_text(F.col("http_referrer")),
     ]
-    return F.concat_ws(SEPARATOR, *parts)
+    return apart(F.concat_ws(SEPARATOR, *parts))
 
 
 def export_processed_lines(records: DataFrame) -> DataFrame:
