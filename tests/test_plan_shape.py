@@ -2,14 +2,35 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from botsieve.operators.extraction import FORM_JSON, Extractor, settled
 from botsieve.operators.payload_schema import BOOKING_PAYLOAD, SEARCH_PAYLOAD
 from botsieve.operators.records import transport_line
+from tests.test_extraction import RULES, lines
 
 
 def _plan(df, kind="executedPlan"):
     return getattr(df._jdf.queryExecution(), kind)().toString()
 
 
+def test_filters_stay_behind_settled_columns(spark):
+    rows = settled(spark.range(9).withColumn("text", F.repeat(F.col("id").cast("string"), 2)), "text").where("text = '33'")
+    assert [tuple(r) for r in rows.collect()] == [(3, "33")]
+    assert re.search(r"Filter.*text.*\n.*Generate", _plan(rows, "optimizedPlan"))
+
+
+def test_searches_of_one_format_match_rules_once_per_line(spark):
+    rows = lines(spark, [(1, "/s/form", "POST", "", "dep=A", "Query", ""), (2, "/s/fj", "POST", "", "json=%7B%7D", "Query", ""),
+                         (3, "/b/form", "POST", "", "order=%7B%7D", "Book", "")])
+    for fmt, line_id in ((FORM_JSON, 2),):
+        found = Extractor(RULES).searches_in_format(rows, fmt)
+        assert [r.line_id for r in found.collect()] == [line_id]
+        filters = [line for line in _plan(found, "optimizedPlan").splitlines() if "Filter" in line]
+        assert any("format" in f for f in filters)
+        assert not any(r"\A(?:" in f for f in filters)  # as patterns of rules begin
+
+
 def test_transport_lines_are_made_outside_whole_stage_code(spark):
     record = spark.range(3).selectExpr("id line_id", *[f"'a' {c}" for c in (
         "request_method", "request", "remote_addr", "http_user_agent", "time_iso8601", "server_addr", "flight_type", "behavior_type",
