@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from botsieve.operators.extraction import FORM_JSON, Extractor, settled
+from botsieve.operators.extraction import FORM_BODY, FORM_JSON, Extractor, settled
 from botsieve.operators.payload_schema import BOOKING_PAYLOAD, SEARCH_PAYLOAD
 from botsieve.operators.records import transport_line
 from tests.test_extraction import RULES, lines
@@ -23,7 +23,7 @@ def test_filters_stay_behind_settled_columns(spark):
 def test_searches_of_one_format_match_rules_once_per_line(spark):
     rows = lines(spark, [(1, "/s/form", "POST", "", "dep=A", "Query", ""), (2, "/s/fj", "POST", "", "json=%7B%7D", "Query", ""),
                          (3, "/b/form", "POST", "", "order=%7B%7D", "Book", "")])
-    for fmt, line_id in ((FORM_JSON, 2),):
+    for fmt, line_id in ((FORM_BODY, 1), (FORM_JSON, 2)):
         found = Extractor(RULES).searches_in_format(rows, fmt)
         assert [r.line_id for r in found.collect()] == [line_id]
         filters = [line for line in _plan(found, "optimizedPlan").splitlines() if "Filter" in line]
