@@ -18,7 +18,7 @@ from botsieve.llm.passages import remove_shared_passages
 from botsieve.llm.secrets import find_secrets, redact
 from botsieve.llm.tokens import default_vocabulary
 from botsieve.llm.toxicity import reject_toxic, train_on_labels
-from botsieve.session import delete_folder, scratch_dir, shuffles_removed, stages_removed
+from botsieve.session import delete_folder, scratch_dir, shuffles_removed, stages_removed, store
 from botsieve.sources.tables import read_table
 
 
@@ -78,7 +78,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES:
         folder = scratch_dir(spark, name)
         with stages_removed(spark), shuffles_removed(spark):
-            stage(spark, docs, tables_dir).write.parquet(folder)
+            store(stage(spark, docs, tables_dir), folder)
         if stored:
             delete_folder(spark, stored)
         docs, stored = spark.read.parquet(folder), folder
