@@ -31,6 +31,14 @@ def test_searches_of_one_format_match_rules_once_per_line(spark):
         assert not any(r"\A(?:" in f for f in filters)  # as patterns of rules begin
 
 
+def test_common_methods_are_compared_as_they_are(spark):
+    rows = lines(spark, [(1, "/s/form", "POST", "", "dep=A", "Query", ""), (2, "/s/form", "post", "", "dep=A", "Query", "")])
+    found = Extractor(RULES).searches_in_format(rows, FORM_BODY)
+    assert sorted(r.line_id for r in found.collect()) == [1, 2]
+    plan = _plan(found, "optimizedPlan")
+    assert len(re.findall(r"upper\(request_method", plan)) == len(re.findall(r"ELSE upper\(request_method", plan)) > 0
+
+
 def test_transport_lines_are_made_outside_whole_stage_code(spark):
     record = spark.range(3).selectExpr("id line_id", *[f"'a' {c}" for c in (
         "request_method", "request", "remote_addr", "http_user_agent", "time_iso8601", "server_addr", "flight_type", "behavior_type",
