@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.text import parse_event_time
-from botsieve.operators.parse import ACCESS_FIELDS, field
+from botsieve.operators.parse import ACCESS_FIELDS
 
 BATCH_SECONDS = 3
 RETENTION_SECONDS = 86_400
@@ -43,7 +43,7 @@ def server_metrics(parsed: DataFrame, *keys: str) -> DataFrame:
 def _metrics_of_all(split: DataFrame, *keys: str) -> DataFrame:
     """``server_metrics`` of the accepted lines, and one row of rejected ones, from one pass over the split lines."""
     accepted = F.col("reason").isNull()
-    named = {n: F.when(accepted, field(F.col("value"), ACCESS_FIELDS.index(n))) for n in ("server_addr", "time_iso8601")}
+    named = {n: F.when(accepted, F.get("fields", F.lit(ACCESS_FIELDS.index(n)))) for n in ("server_addr", "time_iso8601")}
     lines = split.select(*keys, "connection_active", accepted.alias("accepted"), *[c.alias(n) for n, c in named.items()])
     return server_metrics(lines, *keys, "accepted", "server_addr")
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.operators import monitoring as mon
+from botsieve.operators import parse
 from botsieve.operators import records as rec
 from botsieve.operators.preprocess import Preprocess
 from botsieve.operators.rule_checks import LastGoodRules
@@ -50,17 +51,17 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
                   out: PreprocessOutputs, rules: LastGoodRules | None = None) -> None:
     """Everything one micro-batch writes. Faulty rule rows are reported, and the last good rules used.
 
-    The lines are read once, by three jobs that run side by side: records, rejects and traffic
+    The lines are read and split once, for three jobs that run side by side: records, rejects and traffic
     per server. Requests are counted before static ones are dropped. What is known about the
     batch as a whole goes into one record of the batch log.
     """
     started = time.monotonic()
     rules = rules or LastGoodRules()
     snapshot = rules.load(spark, tables_dir)
-    lines = lines.persist()
+    split = parse.kept_once(parse.split_access_lines(lines)).persist()
     traffic: dict = {}
     try:
-        plan = Preprocess(lines, rules.columns, rules_mod.address_list(spark, tables_dir))
+        plan = Preprocess(split, rules.columns, rules_mod.address_list(spark, tables_dir))
 
         def write_records() -> None:
             records = plan.records()
@@ -78,7 +79,7 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
                 write_batch(rules.fault_rows(spark), out.path("faulty_rules"), batch_id)
 
         run_together(spark, write_records, write_rejects,
-                     lambda: traffic.update(mon.traffic_summary(plan.split).first().asDict()))
+                     lambda: traffic.update(mon.traffic_summary(split).first().asDict()))
         cost_ms = int((time.monotonic() - started) * 1000)
         batch_log.append(spark, out.path("batch_log"), {
             "stream_batch_id": int(batch_id), "rule_version": snapshot.version,
@@ -86,7 +87,7 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tables_d
             "cost_ms": cost_ms, "count_per_millis": traffic["source_count"] / cost_ms if cost_ms else None, **traffic,
         }, out.clock())
     finally:
-        lines.unpersist()
+        split.unpersist()
 
 
 def start(spark: SparkSession, lines: DataFrame, tables_dir: str, out: PreprocessOutputs,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from botsieve.operators.extraction import FORM_BODY, FORM_JSON, Extractor, settled
 from botsieve.operators.payload_schema import BOOKING_PAYLOAD, SEARCH_PAYLOAD
 from botsieve.operators.records import transport_line
+from botsieve.streaming import preprocess_stream
 from tests.test_extraction import RULES, lines
 
 
@@ -39,6 +40,25 @@ def test_common_methods_are_compared_as_they_are(spark):
     assert len(re.findall(r"upper\(request_method", plan)) == len(re.findall(r"ELSE upper\(request_method", plan)) > 0
 
 
+def test_a_micro_batch_splits_its_lines_once(spark, sf0001, scratch, monkeypatch):
+    plans, write = {}, preprocess_stream.write_batch
+
+    def note_plan(df, root, batch_id):
+        plans[root.rsplit("/", 1)[1]] = _plan(df, "withCachedData")
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(preprocess_stream, "write_batch", note_plan)
+    made_up = ["#CS#".join(["", "/a", "GET", "", "", "", "10.0.0.1", "agent", "", "s1", "", "5"]), "cut"]
+    batch = spark.createDataFrame(list(enumerate(made_up)), "line_id long, value string")
+    out = preprocess_stream.PreprocessOutputs(scratch)
+    preprocess_stream.process_batch(spark, batch, 0, sf0001, out)
+    for name in ("processed", "rejects"):
+        assert "split(value" not in plans[name].split("InMemoryRelation")[0]
+        assert "InMemoryRelation" in plans[name]
+    assert [r.value for r in spark.read.parquet(out.path("rejects")).collect()] == ["cut"]
+    assert [r.line_id for r in spark.read.parquet(out.path("processed")).collect()] == [0]
+
+
 def test_transport_lines_are_made_outside_whole_stage_code(spark):
     record = spark.range(3).selectExpr("id line_id", *[f"'a' {c}" for c in (
         "request_method", "request", "remote_addr", "http_user_agent", "time_iso8601", "server_addr", "flight_type", "behavior_type",
